@@ -54,12 +54,22 @@ def is_json(body: Column | str) -> Column:
 
 def premise_items(body: Column | str) -> Column:
     """``body.Items`` as array<variant>; NULL unless it is a JSON array."""
-    return F.try_variant_get(parsed(body), "$.body.Items", "array<variant>")
+    return premise_items_of(parsed(body))
 
 
 def status_items(body: Column | str) -> Column:
     """``Items`` as array<variant>; NULL unless it is a JSON array."""
-    return F.try_variant_get(parsed(body), "$.Items", "array<variant>")
+    return status_items_of(parsed(body))
+
+
+def premise_items_of(doc: Column) -> Column:
+    """``body.Items`` of an already parsed reply (VARIANT)."""
+    return F.try_variant_get(doc, "$.body.Items", "array<variant>")
+
+
+def status_items_of(doc: Column) -> Column:
+    """``Items`` of an already parsed reply (VARIANT)."""
+    return F.try_variant_get(doc, "$.Items", "array<variant>")
 
 
 def item_field(item: Column, field: str) -> Column:
@@ -71,14 +81,19 @@ def premise_item_struct(item: Column) -> Column:
     return F.struct(*[item_field(item, src).alias(dst) for src, dst in PREMISE_FIELDS])
 
 
-def status_outcome(items: Column) -> Column:
-    """struct(kind, message, stops) of a status reply's Items (array<variant> or NULL)."""
-    messages = F.transform(items, lambda x: item_field(x, "message"))
-    all_have = F.forall(messages, lambda m: m.isNotNull())
+def item_messages(items: Column) -> Column:
+    """array<string> of each item's message (NULL where an item has none)."""
+    return F.transform(items, lambda x: item_field(x, "message"))
+
+
+def outcome_from_messages(messages: Column) -> Column:
+    """struct(kind, message, stops) from the messages of a reply's Items
+    (NULL when Items is not an array)."""
+    has_null = F.exists(messages, lambda m: m.isNull())
     kind = (
-        F.when(items.isNull(), F.lit("error"))
-        .when(F.size(items) == 0, F.lit("empty"))
-        .when(all_have, F.lit("ok"))
+        F.when(messages.isNull(), F.lit("error"))
+        .when(F.size(messages) == 0, F.lit("empty"))
+        .when(~has_null, F.lit("ok"))
         .otherwise(F.lit("error"))
     )
     message = F.when(kind == "ok", clean_message(F.try_element_at(messages, F.lit(-1))))
@@ -86,6 +101,20 @@ def status_outcome(items: Column) -> Column:
     return F.struct(kind.alias("kind"), message.alias("message"), stops.alias("stops"))
 
 
+def status_outcome(items: Column) -> Column:
+    """struct(kind, message, stops) of a status reply's Items (array<variant> or NULL)."""
+    return outcome_from_messages(item_messages(items))
+
+
+def with_status_outcome(df, doc_col: str, out_col: str = "_s"):
+    """Add ``out_col`` = status_outcome of the parsed reply in ``doc_col``.
+
+    The messages are computed in their own projection, so they are evaluated
+    once per row however many parts of the outcome read them."""
+    staged = df.withColumn("_msgs", item_messages(status_items_of(F.col(doc_col))))
+    return staged.withColumn(out_col, outcome_from_messages(F.col("_msgs"))).drop("_msgs")
+
+
 def status_text(
     kind: Column | str,
     message: Column | str,

@@ -43,12 +43,14 @@ from .operators.seeds import filter_cities as scope_cities
 from .operators.seeds import number_seeds as make_seed_ids
 from .operators.seeds import pending_filter, update_seed_status as set_seed_status, with_prior_status
 from .operators.summaries import BY_NAME, BY_SIZE, city_counts, order_cities, run_summary as summarize
-from .plans.discovery import city_matches, discover_accounts as discover, number_accounts as number_account_rows
+from .plans.discovery import city_matches, seed_count
+from .plans.discovery import discover_accounts as discover
+from .plans.discovery import number_accounts as number_account_rows
 from .plans.refresh import refresh_accounts as refresh
 from .plans.scan import scan_seed_status as scan, seed_answers
 from .schemas import ACCOUNT_COLUMNS, ACCOUNT_WIDTHS, SEED_WIDTHS
 from .session import run_timestamp
-from .sources.sinks import TableStore
+from .sources.sinks import TableStore, checkpointed
 from .sources.tables import read_addresses as read_address_master
 from .sources.tables import read_table, table_path
 
@@ -357,8 +359,9 @@ def unmatched_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def number_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of the discovered rows in (seed_id, pos) order."""
     seeds = _seeds(spark, tables_dir)
+    seeds = checkpointed(seeds)
     rows = city_matches(seeds, _t(spark, tables_dir, "premise_responses"))
-    return number_account_rows(rows).select("account_id", "seed_id", "pos", "premise_id")
+    return number_account_rows(rows, seed_count(seeds)).select("account_id", "seed_id", "pos", "premise_id")
 
 
 def _discovery_run(spark, tables_dir, name, key_mode="strict", cities=None, dedupe=False):

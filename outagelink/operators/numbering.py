@@ -68,3 +68,47 @@ def number_rows(
         id_col, (F.lit(start) + F.col("_offset") + F.col("_idx")).cast("bigint")
     )
     return out.drop("_part", "_idx", "_offset")
+
+
+def number_rows_by_dense_key(
+    df: DataFrame,
+    dense_key: str,
+    key_count: int,
+    then_by: Sequence[str],
+    id_col: str,
+    start: int = 1,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Gapless ids in (dense_key, *then_by) order, where ``dense_key`` takes
+    values in 1..key_count (for example seed ids) and the sort key is unique.
+
+    Equal ranges of the dense key form ``n`` buckets by arithmetic, so no
+    sampling pass over the input is needed and the input -- typically the
+    output of joins -- is computed once.  A bucket lives in one shuffle
+    partition, sorted, so a row's place in its bucket is its place in the
+    partition minus the bucket's first place there."""
+    n = _partitions(df, num_partitions)
+    span = max(int(key_count), 1)
+    bucket = F.least(
+        F.greatest(F.floor((F.col(dense_key) - 1) * F.lit(n) / F.lit(span)), F.lit(0)), F.lit(n - 1)
+    ).cast("int")
+    placed = (
+        df.withColumn("_bucket", bucket)
+        .repartition(n, "_bucket")
+        .sortWithinPartitions("_bucket", dense_key, *then_by)
+        .withColumn("_place", F.monotonically_increasing_id())
+    )
+    placed = checkpointed(placed)
+    stats = placed.groupBy("_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first")
+    )
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket (at most n): a bounded table, safe to order and broadcast.
+    offsets = stats.select(
+        "_bucket", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    out = placed.join(F.broadcast(offsets), "_bucket").withColumn(
+        id_col,
+        (F.lit(start) + F.col("_offset") + F.col("_place") - F.col("_first")).cast("bigint"),
+    )
+    return out.drop("_bucket", "_place", "_first", "_offset")

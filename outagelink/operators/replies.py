@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ..functions.replies import (
     is_json,
+    parsed,
     premise_item_struct,
     premise_items,
-    status_items,
-    status_outcome,
+    premise_items_of,
     status_text,
+    with_status_outcome,
 )
 from ..schemas import EMPTY_TEXT, ERROR_TEXT
 
@@ -57,10 +58,8 @@ def parse_premises(latest_premise: DataFrame) -> DataFrame:
 
 def parse_status(latest_status: DataFrame) -> DataFrame:
     """premise_id, kind, message (cleaned, only when ok) and stops of each premise's reply."""
-    return latest_status.select(
-        F.col("lookup_key").alias("premise_id"),
-        status_outcome(status_items("body")).alias("_s"),
-    ).select("premise_id", "_s.kind", "_s.message", "_s.stops")
+    docs = latest_status.select(F.col("lookup_key").alias("premise_id"), parsed("body").alias("_doc"))
+    return with_status_outcome(docs, "_doc").select("premise_id", "_s.kind", "_s.message", "_s.stops")
 
 
 def status_texts(
@@ -73,13 +72,33 @@ def status_texts(
 
 
 def current_status(status_responses: DataFrame) -> DataFrame:
-    """Parsed status of every premise with a JSON reply."""
-    return parse_status(latest_responses(status_responses, STATUS))
+    """Parsed status of every premise with a JSON reply.
+
+    Equal to ``parse_status(latest_responses(..., 'status'))``, but each body
+    is parsed once: the newest parsed document per key is kept, not the text."""
+    docs = status_responses.select("lookup_key", "attempt", parsed("body").alias("_doc")).where(
+        F.col("lookup_key").isNotNull() & F.col("_doc").isNotNull()
+    )
+    latest = docs.groupBy("lookup_key").agg(F.max_by("_doc", "attempt").alias("_doc"))
+    named = latest.select(F.col("lookup_key").alias("premise_id"), "_doc")
+    return with_status_outcome(named, "_doc").select("premise_id", "_s.kind", "_s.message", "_s.stops")
 
 
 def current_premises(premise_responses: DataFrame) -> DataFrame:
-    """Listed premises of every key's newest usable search reply."""
-    return parse_premises(latest_responses(premise_responses, PREMISE))
+    """Listed premises of every key's newest usable search reply.
+
+    Equal to ``parse_premises(latest_responses(..., 'premise'))``, but each body
+    is parsed once: the newest item array per key is kept, not the text."""
+    items = premise_responses.select(
+        "lookup_key", "attempt", premise_items_of(parsed("body")).alias("_items")
+    ).where(F.col("lookup_key").isNotNull() & F.col("_items").isNotNull())
+    latest = items.groupBy("lookup_key").agg(F.max_by("_items", "attempt").alias("_items"))
+    exploded = latest.select("lookup_key", F.posexplode("_items").alias("pos", "_item"))
+    return exploded.select(
+        "lookup_key",
+        F.col("pos").cast("int").alias("pos"),
+        premise_item_struct(F.col("_item")).alias("_p"),
+    ).select("lookup_key", "pos", "_p.*")
 
 
 def attempts_per_key(responses: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.text import clean_address
 from ..operators.accounts import dedupe_accounts
 from ..operators.matching import CITY, lookup_premises
-from ..operators.numbering import number_rows
+from ..operators.numbering import number_rows_by_dense_key
 from ..operators.replies import current_premises, current_status, status_texts
 from ..operators.seeds import filter_cities
 from ..schemas import ACCOUNT_COLUMNS, ERROR_TEXT
@@ -46,9 +46,17 @@ def with_status_text(
     ).drop("status_text")
 
 
-def number_accounts(rows: DataFrame, start: int = 1) -> DataFrame:
-    """Account ids from ``start`` in insertion order, defined as (seed_id, pos)."""
-    return number_rows(rows, ["seed_id", "pos"], "account_id", start=start)
+def seed_count(seeds: DataFrame) -> int:
+    """The largest seed id (seed ids run 1..n without gaps)."""
+    return seeds.agg(F.max("seed_id")).first()[0] or 0
+
+
+def number_accounts(rows: DataFrame, seeds: int, start: int = 1) -> DataFrame:
+    """Account ids from ``start`` in insertion order, defined as (seed_id, pos).
+
+    ``seeds`` is the number of seeds: seed ids are dense, so rows are bucketed
+    by seed-id range without a sampling pass over the joined rows."""
+    return number_rows_by_dense_key(rows, "seed_id", seeds, ["pos"], "account_id", start=start)
 
 
 def to_accounts(numbered: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -76,7 +84,7 @@ def discover_accounts(
 ) -> DataFrame:
     """The account table a discovery run writes, from a built seed table."""
     rows = with_status_text(city_matches(seeds, premise_responses, cities), status_responses)
-    accounts = to_accounts(number_accounts(rows, start), run_ts)
+    accounts = to_accounts(number_accounts(rows, seed_count(seeds), start), run_ts)
     if dedupe:
         accounts = dedupe_accounts(accounts)
     return accounts

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.replies import status_items, status_outcome, status_text
+from ..functions.replies import parsed, status_text, with_status_outcome
 from ..operators.accounts import update_account_status
 from ..operators.seeds import build_seeds
 from ..plans.discovery import discover_accounts
@@ -30,11 +30,11 @@ def stream_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each premise's current parsed status, kept from a stream of status replies."""
     store = TableStore.for_session(spark, "stream_latest_status")
     latest = _latest(store, spark, tables_dir, "status_responses", "status")
-    parsed = latest.select(
-        F.col("lookup_key").alias("premise_id"), "attempt", "fetched_at",
-        status_outcome(status_items("body")).alias("_s"),
+    docs = latest.select(
+        F.col("lookup_key").alias("premise_id"), "attempt", "fetched_at", parsed("body").alias("_doc")
     )
-    return parsed.select(
+    outcome = with_status_outcome(docs, "_doc")
+    return outcome.select(
         "premise_id", "attempt", "fetched_at", "_s.kind", "_s.message",
         status_text("_s.kind", "_s.message").alias("status_text"),
     )
@@ -45,12 +45,12 @@ def stream_account_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     stamped with that reply's fetch time; written as a new snapshot."""
     store = TableStore.for_session(spark, "stream_account_status")
     latest = _latest(store, spark, tables_dir, "status_responses", "status")
-    parsed = latest.select(
+    docs = latest.select(
         F.col("lookup_key").alias("premise_id"),
         F.col("fetched_at").alias("changed_at"),
-        status_outcome(status_items("body")).alias("_s"),
+        parsed("body").alias("_doc"),
     )
-    updates = parsed.select("premise_id", status_text("_s.kind", "_s.message").alias("status"), "changed_at")
+    updates = with_status_outcome(docs, "_doc").select("premise_id", status_text("_s.kind", "_s.message").alias("status"), "changed_at")
     accounts = read_table(spark, tables_dir, "account_cache")
     return store.overwrite(update_account_status(accounts, updates), "accounts")
 
