@@ -71,15 +71,27 @@ def status_texts(
     )
 
 
+def _newest_usable(df: DataFrame, value: str) -> DataFrame:
+    """Per key, the non-NULL ``value`` with the highest attempt.  Rows whose value
+    is NULL get no ordering, which ``max_by`` skips, so the parse that produced
+    the value is not repeated in a filter pushed below it."""
+    order = F.when(F.col(value).isNotNull(), F.col("attempt"))
+    return (
+        df.groupBy("lookup_key")
+        .agg(F.max_by(value, order).alias(value))
+        .where(F.col(value).isNotNull())
+    )
+
+
 def current_status(status_responses: DataFrame) -> DataFrame:
     """Parsed status of every premise with a JSON reply.
 
     Equal to ``parse_status(latest_responses(..., 'status'))``, but each body
     is parsed once: the newest parsed document per key is kept, not the text."""
-    docs = status_responses.select("lookup_key", "attempt", parsed("body").alias("_doc")).where(
-        F.col("lookup_key").isNotNull() & F.col("_doc").isNotNull()
+    docs = status_responses.where(F.col("lookup_key").isNotNull()).select(
+        "lookup_key", "attempt", parsed("body").alias("_doc")
     )
-    latest = docs.groupBy("lookup_key").agg(F.max_by("_doc", "attempt").alias("_doc"))
+    latest = _newest_usable(docs, "_doc")
     named = latest.select(F.col("lookup_key").alias("premise_id"), "_doc")
     return with_status_outcome(named, "_doc").select("premise_id", "_s.kind", "_s.message", "_s.stops")
 
@@ -89,10 +101,10 @@ def current_premises(premise_responses: DataFrame) -> DataFrame:
 
     Equal to ``parse_premises(latest_responses(..., 'premise'))``, but each body
     is parsed once: the newest item array per key is kept, not the text."""
-    items = premise_responses.select(
+    items = premise_responses.where(F.col("lookup_key").isNotNull()).select(
         "lookup_key", "attempt", premise_items_of(parsed("body")).alias("_items")
-    ).where(F.col("lookup_key").isNotNull() & F.col("_items").isNotNull())
-    latest = items.groupBy("lookup_key").agg(F.max_by("_items", "attempt").alias("_items"))
+    )
+    latest = _newest_usable(items, "_items")
     exploded = latest.select("lookup_key", F.posexplode("_items").alias("pos", "_item"))
     return exploded.select(
         "lookup_key",

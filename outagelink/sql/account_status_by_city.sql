@@ -1,4 +1,4 @@
--- account_status_by_city: DuckDB reference query over the input tables registered as views.
+-- account_status_by_city: DuckDB query stating the result, over the input tables registered as views.
 WITH sl AS (
   SELECT lookup_key, max(attempt) AS attempt, arg_max(fetched_at, attempt) AS fetched_at, arg_max(body, attempt) AS body
   FROM status_responses

@@ -1,4 +1,4 @@
--- append_discovered_accounts: DuckDB reference query over the input tables registered as views.
+-- append_discovered_accounts: DuckDB query stating the result, over the input tables registered as views.
 WITH fk AS (SELECT DISTINCT upper(rtrim(city, ' ')) AS k FROM focus_cities WHERE upper(rtrim(city, ' ')) <> ''),
 seeds AS (
   SELECT CAST(row_number() OVER (ORDER BY upper(full_address) NULLS FIRST, prefix_type NULLS FIRST, prefix_direction NULLS FIRST, street_name NULLS FIRST, street_type NULLS FIRST, suffix_direction NULLS FIRST, unit_number NULLS FIRST, city NULLS FIRST, state NULLS FIRST, zip_code NULLS FIRST, street_number NULLS FIRST, full_address NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST, address_id NULLS FIRST) AS BIGINT) AS seed_id, a.*,

@@ -1,4 +1,4 @@
--- build_seeds: DuckDB reference query over the input tables registered as views.
+-- build_seeds: DuckDB query stating the result, over the input tables registered as views.
 WITH seeds AS (
   SELECT CAST(row_number() OVER (ORDER BY upper(full_address) NULLS FIRST, prefix_type NULLS FIRST, prefix_direction NULLS FIRST, street_name NULLS FIRST, street_type NULLS FIRST, suffix_direction NULLS FIRST, unit_number NULLS FIRST, city NULLS FIRST, state NULLS FIRST, zip_code NULLS FIRST, street_number NULLS FIRST, full_address NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST, address_id NULLS FIRST) AS BIGINT) AS seed_id, a.*,
          CASE WHEN (prefix_type IS NULL OR prefix_direction IS NULL OR street_type IS NULL OR suffix_direction IS NULL) THEN NULL ELSE CASE ((CASE WHEN rtrim(prefix_type, chr(32)) <> '' THEN 1 ELSE 0 END) * 8 + (CASE WHEN rtrim(prefix_direction, chr(32)) <> '' THEN 1 ELSE 0 END) * 4 + (CASE WHEN rtrim(street_type, chr(32)) <> '' THEN 1 ELSE 0 END) * 2 + (CASE WHEN rtrim(suffix_direction, chr(32)) <> '' THEN 1 ELSE 0 END))

@@ -1,4 +1,4 @@
--- clean_address: DuckDB reference query over the input tables registered as views.
+-- clean_address: DuckDB query stating the result, over the input tables registered as views.
 WITH pl AS (
   SELECT lookup_key, max(attempt) AS attempt, arg_max(fetched_at, attempt) AS fetched_at, arg_max(body, attempt) AS body
   FROM premise_responses

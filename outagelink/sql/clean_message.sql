@@ -1,4 +1,4 @@
--- clean_message: DuckDB reference query over the input tables registered as views.
+-- clean_message: DuckDB query stating the result, over the input tables registered as views.
 WITH r AS (SELECT DISTINCT lookup_key, attempt, body FROM status_responses
            WHERE json_type(try_cast(body AS JSON), '$.Items') = 'ARRAY'),
 i AS (SELECT lookup_key, attempt, CAST(pos AS INTEGER) AS pos,

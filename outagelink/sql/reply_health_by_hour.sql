@@ -1,4 +1,4 @@
--- reply_health_by_hour: DuckDB reference query over the input tables registered as views.
+-- reply_health_by_hour: DuckDB query stating the result, over the input tables registered as views.
 WITH r AS (SELECT 'premise' AS service, date_trunc('hour', fetched_at) AS hour,
        CASE WHEN body IS NULL THEN 'no_body' WHEN try_cast(body AS JSON) IS NULL THEN 'not_json'
             WHEN json_type(try_cast(body AS JSON), '$.body.Items') IS DISTINCT FROM 'ARRAY' THEN 'other_json'

@@ -1,2 +1,2 @@
--- run_summary: DuckDB reference query over the input tables registered as views.
+-- run_summary: DuckDB query stating the result, over the input tables registered as views.
 SELECT count(*) AS records, count(DISTINCT upper(rtrim(city, ' '))) AS cities FROM account_cache

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL file is compared with DuckDB over the same tables."""
+"""Every job with a DuckDB statement of its result is compared with DuckDB over the same tables."""
 
 import collections
 import datetime as dt
@@ -43,7 +43,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_duckdb_statement(spark, tables, name):
     folder, con = tables
     df = _job(name)(spark, folder)
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
