@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import city_key
-from ..schemas import ACCOUNT_COLUMNS, ERROR_TEXT
+from ..schemas import ACCOUNT_COLUMNS, ERROR_TEXT, ntz
 from .seeds import filter_cities
 
 
 def reset_status(accounts: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Every account's status becomes NULL and its change time the run time."""
     return accounts.withColumns(
-        {"status": F.lit(None).cast("string"), "changed_at": F.lit(run_ts).cast("timestamp_ntz")}
+        {"status": F.lit(None).cast("string"), "changed_at": ntz(run_ts)}
     )
 
 
@@ -71,7 +71,7 @@ def update_account_status(
 
     ``updates`` holds at most one row per premise id, so the row count is kept."""
     changed = (
-        F.col("changed_at") if "changed_at" in updates.columns else F.lit(run_ts).cast("timestamp_ntz")
+        F.col("changed_at") if "changed_at" in updates.columns else ntz(run_ts)
     )
     u = updates.select(
         F.col("premise_id").alias("_upid"),

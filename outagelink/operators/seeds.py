@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import STRICT, city_key, lookup_key
-from ..schemas import ADDRESS_COLUMNS, ERROR_TEXT, SEED_COLUMNS
+from ..schemas import ADDRESS_COLUMNS, ERROR_TEXT, SEED_COLUMNS, ntz
 from .numbering import number_rows
 
 CITY_KEY = "city_key"
@@ -40,7 +40,7 @@ def build_seeds(
         *ADDRESS_COLUMNS,
         lookup_key(key_mode).alias("lookup_key"),
         F.lit("").alias("status"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("changed_at"),
+        ntz(run_ts).alias("changed_at"),
     ).select(*SEED_COLUMNS)
 
 
@@ -118,7 +118,7 @@ def update_seed_status(seeds: DataFrame, updates: DataFrame, run_ts: dt.datetime
     u = updates.select(
         F.col("seed_id").alias("_uid"),
         F.col("status").alias("_ustatus"),
-        (F.col("changed_at") if "changed_at" in updates.columns else F.lit(run_ts).cast("timestamp_ntz")).alias("_uchanged"),
+        (F.col("changed_at") if "changed_at" in updates.columns else ntz(run_ts)).alias("_uchanged"),
         F.lit(True).alias("_uhas"),
     )
     joined = seeds.join(u, seeds["seed_id"] == u["_uid"], "left")

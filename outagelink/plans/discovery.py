@@ -23,7 +23,7 @@ from ..operators.matching import CITY, lookup_premises
 from ..operators.numbering import number_rows_by_dense_key
 from ..operators.replies import current_premises, current_status, status_texts
 from ..operators.seeds import filter_cities
-from ..schemas import ACCOUNT_COLUMNS, ERROR_TEXT
+from ..schemas import ACCOUNT_COLUMNS, ERROR_TEXT, ntz
 
 
 def city_matches(seeds: DataFrame, premise_responses: DataFrame, cities=None) -> DataFrame:
@@ -69,7 +69,7 @@ def to_accounts(numbered: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "premise_id",
         "service_type",
         "status",
-        F.lit(run_ts).cast("timestamp_ntz").alias("changed_at"),
+        ntz(run_ts).alias("changed_at"),
     ).select(*ACCOUNT_COLUMNS)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Texts written when a status reply is empty or unusable.
@@ -15,6 +17,12 @@ ERROR_TEXT = "Status Retrieval Error"
 # captured incident window.  Override per session with ``outagelink.run_ts``.
 DEFAULT_RUN_TS = dt.datetime(2026, 9, 10, 0, 0, 0)
 
+
+def ntz(ts: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of the wall-clock time ``ts``, whatever the session zone."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # The four optional street parts, in the order they appear in the table.
 STREET_PARTS = ("prefix_type", "prefix_direction", "street_type", "suffix_direction")
 

@@ -36,3 +36,21 @@ def test_table_store_versions_and_append(spark, scratch_dir):
     appended = store.append(spark.range(20, 22).withColumnRenamed("id", "account_id"), "accounts")
     assert sorted(r[0] for r in appended.collect()) == [10, 11, 12, 20, 21]
     assert store.location("accounts").endswith("v=000002")
+
+
+def test_jdbc_round_trip_in_process_database(spark):
+    """An in-memory Derby database lives inside the Spark JVM: no server or port."""
+    import datetime as dt
+
+    from outagelink.schemas import ACCOUNTS
+    from outagelink.sources.sinks import write_jdbc
+    from outagelink.sources.tables import read_jdbc_table
+
+    url = "jdbc:derby:memory:outagelink_accounts;create=true"
+    rows = [(1, "12 OAK ST", "12", "Alamo", "94507", "1000000001", "E", None, dt.datetime(2026, 9, 10))]
+    accounts = spark.createDataFrame(rows, ACCOUNTS)
+    opts = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write_jdbc(accounts, url, "ACCOUNTS", mode="overwrite", **opts)
+    write_jdbc(accounts, url, "ACCOUNTS", mode="overwrite", **opts)
+    back = read_jdbc_table(spark, url, "ACCOUNTS", "account_cache", preferTimestampNTZ="true", **opts)
+    assert back.collect() == accounts.collect()
