@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .functions.keys import NULL_AWARE, city_key, null_aware_lookup_key, part_state, strict_lookup_key
@@ -27,6 +27,7 @@ from .operators import accounts as acc
 from .operators.conform import conform, width_problems
 from .operators.matching import ANY, CITY, CITY_ZIP
 from .operators.matching import lookup_premises as join_premises
+from .operators.matching import first_match_status as reduce_matches
 from .operators.matching import match_outcomes as label_outcomes
 from .operators.replies import (
     PREMISE,
@@ -50,7 +51,7 @@ from .plans.refresh import refresh_accounts as refresh
 from .plans.scan import scan_seed_status as scan, seed_answers
 from .schemas import ACCOUNT_COLUMNS, ACCOUNT_WIDTHS, SEED_WIDTHS
 from .session import run_timestamp
-from .sources.sinks import TableStore, checkpointed
+from .sources.sinks import TableStore, checkpointed, write_accounts, write_seeds
 from .sources.tables import read_addresses as read_address_master
 from .sources.tables import read_table, table_path
 
@@ -367,7 +368,7 @@ def number_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _discovery_run(spark, tables_dir, name, key_mode="strict", cities=None, dedupe=False):
     run_ts = run_timestamp(spark)
     store = TableStore.for_session(spark, name)
-    seeds = store.overwrite(make_seeds(_t(spark, tables_dir, "addresses"), run_ts, key_mode), "seeds")
+    seeds = write_seeds(store, make_seeds(_t(spark, tables_dir, "addresses"), run_ts, key_mode))
     found = discover(
         seeds,
         _t(spark, tables_dir, "premise_responses"),
@@ -375,9 +376,9 @@ def _discovery_run(spark, tables_dir, name, key_mode="strict", cities=None, dedu
         run_ts,
         cities=cities,
     )
-    accounts = store.overwrite(found, "accounts")
+    accounts = write_accounts(store, found)
     if dedupe:
-        accounts = store.overwrite(acc.dedupe_accounts(accounts), "accounts")
+        accounts = write_accounts(store, acc.dedupe_accounts(accounts))
     return store, accounts
 
 
@@ -405,8 +406,8 @@ def append_discovered_accounts(spark: SparkSession, tables_dir: str) -> DataFram
     """Discovery for the focus cities appended after the existing account cache."""
     run_ts = run_timestamp(spark)
     store = TableStore.for_session(spark, "append_discovered_accounts")
-    existing = store.overwrite(_t(spark, tables_dir, "account_cache"), "accounts")
-    seeds = store.overwrite(make_seeds(_t(spark, tables_dir, "addresses"), run_ts), "seeds")
+    write_accounts(store, _t(spark, tables_dir, "account_cache"))
+    seeds = write_seeds(store, make_seeds(_t(spark, tables_dir, "addresses"), run_ts))
     found = discover(
         seeds,
         _t(spark, tables_dir, "premise_responses"),
@@ -414,7 +415,7 @@ def append_discovered_accounts(spark: SparkSession, tables_dir: str) -> DataFram
         run_ts,
         cities=_t(spark, tables_dir, "focus_cities"),
     )
-    return store.append(acc.shift_account_ids(found, existing), "accounts").select(*ACCOUNT_COLUMNS)
+    return write_accounts(store, found, mode="append").select(*ACCOUNT_COLUMNS)
 
 
 def run_entry_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -565,8 +566,6 @@ def top_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_top(top: DataFrame) -> DataFrame:
     """Rank a top-k table (already limited to k rows) by premises, then message."""
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("premises").desc(), F.col("message").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "message", "premises")
 
@@ -593,8 +592,6 @@ def update_seed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status a seed scan would write for each seed (all seeds, no city scope)."""
-    from .operators.matching import first_match_status as reduce_matches
-
     seeds = _seeds(spark, tables_dir)
     matches = join_premises(seeds, current_premises(_t(spark, tables_dir, "premise_responses")), CITY_ZIP)
     with_status = acc.lookup_status(matches, current_status(_t(spark, tables_dir, "status_responses")))

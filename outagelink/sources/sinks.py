@@ -100,6 +100,26 @@ class TableStore:
         return self.spark.read.parquet(where)
 
 
+def write_seeds(store: TableStore, seeds: DataFrame) -> DataFrame:
+    """Replace the seed table with ``seeds`` (a new version); returns it as read back."""
+    return store.overwrite(seeds, "seeds")
+
+
+def write_accounts(store: TableStore, accounts: DataFrame, mode: str = "overwrite") -> DataFrame:
+    """Write the account table.  ``overwrite`` replaces it (a rebuild);
+    ``append`` adds rows numbered from 1 after the current largest id, leaving
+    the existing rows untouched.  Returns the table as read back."""
+    if mode == "overwrite":
+        return store.overwrite(accounts, "accounts")
+    if mode != "append":
+        raise ValueError(f"unknown mode {mode!r}")
+    from ..operators.accounts import shift_account_ids
+
+    if not store.exists("accounts"):
+        return store.overwrite(accounts, "accounts")
+    return store.append(shift_account_ids(accounts, store.read("accounts")), "accounts")
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", **options: str) -> None:
     """Write to a database table.  ``overwrite`` empties the table and keeps its
     definition (``truncate``), as the seed and account tables are re-filled."""
