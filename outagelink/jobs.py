@@ -352,6 +352,35 @@ def unmatched_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("seed_id", "address_id", "lookup_key", reason.alias("reason"))
 
 
+def discovery_coverage_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable seed city: how far a discovery run gets.
+
+    seeds (rows in the city), searchable (with a strict key), answered (key has a
+    usable premise reply), matched (at least one premise in the seed's city) and
+    accounts (rows discovery writes for those seeds).  Each count is built from
+    per-key and per-seed aggregates joined back to the seeds, so no city's rows
+    are gathered in one place."""
+    seeds = scope_cities(_seeds(spark, tables_dir))
+    responses = _t(spark, tables_dir, "premise_responses")
+    answered_keys = responses.where(usable_reply(PREMISE)).select(
+        F.col("lookup_key").alias("_ak")
+    ).distinct()
+    found = join_premises(seeds, current_premises(responses), CITY)
+    per_seed = found.groupBy("seed_id").agg(F.count(F.lit(1)).alias("_found"))
+    joined = (
+        seeds.select("seed_id", "lookup_key", city_key("city").alias("city"))
+        .join(answered_keys, F.col("lookup_key") == F.col("_ak"), "left")
+        .join(per_seed, "seed_id", "left")
+    )
+    return joined.groupBy("city").agg(
+        F.count(F.lit(1)).alias("seeds"),
+        F.count("lookup_key").alias("searchable"),
+        F.count("_ak").alias("answered"),
+        F.count("_found").alias("matched"),
+        F.coalesce(F.sum("_found"), F.lit(0)).cast("bigint").alias("accounts"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Discovery
 # ---------------------------------------------------------------------------

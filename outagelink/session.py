@@ -12,12 +12,16 @@ from pyspark.sql import SparkSession
 from .schemas import DEFAULT_RUN_TS
 
 # Settings the plans rely on: adaptive execution re-plans joins from measured
-# sizes and splits skewed join partitions; timestamps are wall-clock (NTZ) and
-# the session zone is pinned so that nothing depends on the machine's zone.
+# sizes and splits skewed join partitions; stream state (one row per key) lives
+# in RocksDB rather than on the heap; the session zone is pinned so that nothing
+# depends on the machine's zone (all timestamps are wall-clock, NTZ).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
