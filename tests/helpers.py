@@ -1,4 +1,4 @@
-"""Row builders shared by the tests."""
+"""Row builders shared by the tests; every address, account and reply they build is made up."""
 
 import datetime as dt
 import decimal

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from outagelink.operators.matching import first_match_status, match_outcomes
 
-# Status of each reply case: (kind, message, stops)
+# Parsed status of made-up reply cases: (kind, message, stops)
 REPLIES = {
     "one": ("ok", "a", True),
     "two": ("ok", "b", True),

@@ -3,7 +3,7 @@ from outagelink.plans.refresh import refresh_accounts
 
 from helpers import RUN_TS, accounts_df, responses_df
 
-# Accounts (id, city, premise), all with status 'old'; every premise now answers 'new'.
+# Made-up accounts (id, city, premise), all with status 'old'; every premise now answers 'new'.
 ACCOUNTS = [(1, "A", "p1", "old"), (2, "B", "p1", "old"), (3, "B", "p2", "old"), (4, "", "p3", "old")]
 NEW = [(p, 1, '{"Items":[{"message":"new"}]}') for p in ("p1", "p2", "p3")]
 

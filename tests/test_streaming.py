@@ -8,6 +8,7 @@ from helpers import responses_df
 
 
 def test_stream_restart_keeps_highest_attempt(spark, scratch_dir):
+    # Made-up status replies, arriving in two files.
     landing = os.path.join(scratch_dir, "landing")
     batch1 = [("p1", 2, '{"Items":[{"message":"b"}]}'), ("p2", 1, '{"Items":[]}'), ("p3", 1, "<html/>")]
     batch2 = [("p1", 1, '{"Items":[{"message":"late"}]}'), ("p1", 2, '{"Items":[{"message":"b"}]}'),
