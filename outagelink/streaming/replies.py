@@ -9,8 +9,10 @@ Each micro-batch's changed keys are written with ``foreachBatch`` to a folder
 named after the batch id; a batch that is replayed after a failure rewrites
 the same folder, so nothing is lost or doubled.  The checkpoint folder holds
 the source offsets and the state, so a stopped query restarts where it left
-off.  ``current()`` reads every batch folder back and keeps the highest attempt
-per key: that is the state after the last committed batch.
+off.  ``current()`` reads the batch folders back and keeps the highest attempt
+per key: that is the state after the last committed batch.  ``compact()`` folds
+all batches written so far into one base version, so later reads take the base
+plus the newer batches instead of every batch ever written.
 """
 
 from __future__ import annotations
@@ -47,6 +49,7 @@ class LatestReplies:
         self.name = name
         self.service = service
         self.updates = f"{store.root}/{name}/updates"
+        self.base = f"{store.root}/{name}/base"
         self.checkpoint = f"{store.root}/{name}/checkpoint"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,10 +81,36 @@ class LatestReplies:
         if q.exception() is not None:
             raise RuntimeError(f"stream {self.name} failed: {q.exception()}")
 
+    def _committed(self, folder: str, prefix: str) -> list[int]:
+        fs, p = self.store._path(folder)
+        if not fs.exists(p):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        found = []
+        for st in fs.listStatus(p):
+            label = st.getPath().getName()
+            if label.startswith(prefix) and label[len(prefix):].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    found.append(int(label[len(prefix):]))
+        return sorted(found)
+
     def current(self) -> DataFrame:
         """lookup_key, attempt, fetched_at, body: the newest usable reply per key."""
-        fs, p = self.store._path(self.updates)
-        if not fs.exists(p):
+        bases = self._committed(self.base, "upto=")
+        upto = bases[-1] if bases else -1
+        batches = [b for b in self._committed(self.updates, "batch=") if b > upto]
+        parts = [f"{self.updates}/batch={b:012d}" for b in batches]
+        if bases:
+            parts.append(f"{self.base}/upto={upto:012d}")
+        if not parts:
             return self.spark.createDataFrame([], RESPONSES)
-        written = self.spark.read.schema(RESPONSES).parquet(self.updates)
+        written = self.spark.read.schema(RESPONSES).parquet(*parts)
         return latest_responses(written, self.service)
+
+    def compact(self) -> None:
+        """Write the current state as a base version covering every batch so far."""
+        batches = self._committed(self.updates, "batch=")
+        bases = self._committed(self.base, "upto=")
+        if not batches or (bases and bases[-1] >= batches[-1]):
+            return
+        self.current().write.mode("errorifexists").parquet(f"{self.base}/upto={batches[-1]:012d}")

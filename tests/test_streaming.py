@@ -19,6 +19,7 @@ def test_stream_restart_keeps_highest_attempt(spark, scratch_dir):
     stream.run(reply_stream(spark, landing, "part*"))
     first = {r["lookup_key"]: r["attempt"] for r in stream.current().collect()}
     assert first == {"p1": 2, "p2": 1}
+    stream.compact()
     # New replies arrive (late and repeated rows included); the query resumes from its checkpoint.
     responses_df(spark, batch2).coalesce(1).write.parquet(os.path.join(landing, "part2"))
     again = LatestReplies(store, "status_latest", "status")
