@@ -29,9 +29,27 @@ _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """Partitions for numbering: one per advisory partition size of the input
+    (Catalyst's size estimate), at most ``spark.sql.shuffle.partitions``."""
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    conf = df.sparkSession.conf
+    cap = int(conf.get("spark.sql.shuffle.partitions", "200"))
+    target = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
+    try:
+        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    except Exception:
+        return cap
+    return max(1, min(cap, -(-size // max(target, 1))))
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().rstrip("b") or "0"
+    if t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
 
 
 def number_rows(
