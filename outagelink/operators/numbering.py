@@ -6,8 +6,10 @@ partition, so every partition holds one contiguous slice of the global order.
 Each row learns its partition and its place inside it from
 ``monotonically_increasing_id`` (partition index in the upper bits, position
 in the lower 33 bits), the rows are checkpointed so that both uses below see
-the same placement, and a prefix sum over the per-partition counts (one row per
-partition) gives each partition its offset.
+the same placement, and a prefix sum over the per-partition counts gives each
+partition its offset.  The counts are one number per partition (at most
+``spark.sql.shuffle.partitions``), so they are read once and the offsets enter
+the plan as a constant array indexed by the partition number.
 
 A per-row salt taken from the input position is the last sort key, so exact
 copies -- which compare equal on every column -- still get distinct, adjacent
@@ -19,7 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.sinks import checkpointed
@@ -76,16 +80,33 @@ def number_rows(
         .drop("_salt", "_place")
     )
     placed = checkpointed(placed)
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range partition: a bounded table, safe to order and broadcast.
-    offsets = sizes.select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    out = placed.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (F.lit(start) + F.col("_offset") + F.col("_idx")).cast("bigint")
+    counts = _counts_by(placed, "_part", n)
+    out = placed.withColumn(
+        id_col, (F.lit(start) + _lookup(_prefix_sums(counts), "_part") + F.col("_idx")).cast("bigint")
     )
-    return out.drop("_part", "_idx", "_offset")
+    return out.drop("_part", "_idx")
+
+
+def _counts_by(df: DataFrame, part: str, n: int, first: str | None = None) -> list:
+    """Rows (and the smallest ``first`` value) of each of the ``n`` partitions
+    0..n-1, read with one small aggregation."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if first:
+        aggs.append(F.min(first).alias("_first"))
+    got = {r[part]: r for r in df.groupBy(part).agg(*aggs).collect()}
+    if first:
+        return [(got[i]["_n"], got[i]["_first"]) if i in got else (0, 0) for i in range(n)]
+    return [got[i]["_n"] if i in got else 0 for i in range(n)]
+
+
+def _prefix_sums(counts: list[int]) -> list[int]:
+    """Number of rows before each partition."""
+    return [0] + list(accumulate(counts))[:-1]
+
+
+def _lookup(values: list[int], index_col: str) -> Column:
+    """values[index] as a column, from a constant array."""
+    return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col(index_col).cast("int") + 1)
 
 
 def number_rows_by_dense_key(
@@ -117,16 +138,11 @@ def number_rows_by_dense_key(
         .withColumn("_place", F.monotonically_increasing_id())
     )
     placed = checkpointed(placed)
-    stats = placed.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first")
-    )
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket (at most n): a bounded table, safe to order and broadcast.
-    offsets = stats.select(
-        "_bucket", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    out = placed.join(F.broadcast(offsets), "_bucket").withColumn(
+    stats = _counts_by(placed, "_bucket", n, first="_place")
+    offsets = _prefix_sums([c for c, _ in stats])
+    firsts = [f for _, f in stats]
+    out = placed.withColumn(
         id_col,
-        (F.lit(start) + F.col("_offset") + F.col("_place") - F.col("_first")).cast("bigint"),
+        (F.lit(start) + _lookup(offsets, "_bucket") + F.col("_place") - _lookup(firsts, "_bucket")).cast("bigint"),
     )
-    return out.drop("_bucket", "_place", "_first", "_offset")
+    return out.drop("_bucket", "_place")

@@ -1,40 +1,57 @@
-"""Plan checks: no Python evaluation, no cartesian product, filters reach the scan."""
+"""Plan checks over every job: no Python evaluation, no cartesian or nested-loop
+join, and no single-partition step except the final merge of a global
+aggregate and the ranking of an already limited top-k table."""
 
 import os
 
 import pytest
 
 from outagelink import jobs
+from outagelink.__main__ import available
+
+# Global totals: the final aggregation merges one partial row per partition.
+GLOBAL_AGGREGATES = {"run_summary", "run_entry_rebuild", "run_entry_refresh"}
+# Ranks the twenty rows left after the top-k limit.
+RANKED_TOP_K = {"top_status_messages"}
+NEVER = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+JOBS = sorted(n for n, f in available().items() if f.__module__ == jobs.__name__)
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["first_match_status", "match_outcome_summary", "premises_per_seed", "account_status_by_city",
-     "top_status_messages", "reply_health_by_hour", "unmatched_seeds", "lookup_status"],
-)
-def test_no_python_or_cartesian(spark, data_dir, name):
+@pytest.mark.parametrize("name", JOBS)
+def test_job_plan(spark, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    for bad in NEVER:
         assert bad not in plan, (name, bad)
+    if name not in GLOBAL_AGGREGATES:
+        assert "SinglePartition" not in plan, name
+    if name not in RANKED_TOP_K:
+        assert "Window [" not in plan or "WindowGroupLimit" in plan, name
 
 
-def test_scan_prunes_columns(spark, data_dir):
-    df = jobs.city_counts_accounts(spark, os.path.join(data_dir, "sf0.001"))
-    plan = _plan(df)
-    assert "ReadSchema: struct<city:string>" in df._jdf.queryExecution().executedPlan().treeString() or "struct<city:string>" in plan
+def test_discovery_plan_before_numbering(spark, data_dir):
+    """The joins and parsing that feed account numbering, as planned when they are not broadcast."""
+    from outagelink.operators.seeds import build_seeds
+    from outagelink.plans.discovery import city_matches, with_status_text
+    from outagelink.session import run_timestamp
+    from outagelink.sources.tables import read_table
 
+    folder = os.path.join(data_dir, "sf0.001")
+    seeds = build_seeds(read_table(spark, folder, "addresses"), run_timestamp(spark))
+    rows = with_status_text(city_matches(seeds, read_table(spark, folder, "premise_responses")),
+                            read_table(spark, folder, "status_responses"))
+    plan = _plan(rows)
+    for bad in NEVER + ("SinglePartition",):
+        assert bad not in plan, bad
+    assert plan.count("parseJson") == 2
 
-def test_windows_are_partitioned(spark, data_dir):
-    """The only unpartitioned windows run over one row per shuffle partition or per bucket."""
-    df = jobs.dedupe_accounts(spark, os.path.join(data_dir, "sf0.001"))
-    from outagelink.operators.accounts import dedupe_accounts
-    from outagelink.sources.tables import read_table
 
-    plan = dedupe_accounts(read_table(spark, os.path.join(data_dir, "sf0.001"), "account_cache"))._jdf.queryExecution().optimizedPlan().toString()
-    assert "WindowGroupLimit" in plan or "Window" in plan
-    assert df.count() > 0
+def test_scan_prunes_columns(spark, data_dir):
+    df = jobs.city_counts_accounts(spark, os.path.join(data_dir, "sf0.001"))
+    assert "ReadSchema: struct<city:string>" in df._jdf.queryExecution().executedPlan().toString() or \
+        "struct<city:string>" in df._jdf.queryExecution().toString()
