@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import city_key
 from ..schemas import ACCOUNT_COLUMNS, ERROR_TEXT, ntz
 from .seeds import filter_cities
+from .skew import lookup_join
 
 
 def reset_status(accounts: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -28,7 +29,7 @@ def lookup_status(df: DataFrame, parsed_status: DataFrame, key: str = "premise_i
         F.col("message").alias("_message"),
         F.col("stops").alias("_stops"),
     )
-    joined = df.join(p, df[key] == p["_spid"], "left")
+    joined = lookup_join(df, p, key, "_spid", "left")
     return joined.select(
         *df.columns,
         F.coalesce(F.col("_kind"), F.lit("error")).alias("kind"),
@@ -79,7 +80,7 @@ def update_account_status(
         changed.alias("_uchanged"),
         F.lit(True).alias("_uhas"),
     )
-    joined = accounts.join(u, accounts["premise_id"] == u["_upid"], "left")
+    joined = lookup_join(accounts, u, "premise_id", "_upid", "left")
     cols = []
     for c in accounts.columns:
         if c == "status":

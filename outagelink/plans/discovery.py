@@ -23,6 +23,7 @@ from ..operators.matching import CITY, lookup_premises
 from ..operators.numbering import number_rows_by_dense_key
 from ..operators.replies import current_premises, current_status, status_texts
 from ..operators.seeds import filter_cities
+from ..operators.skew import lookup_join
 from ..schemas import ACCOUNT_COLUMNS, ERROR_TEXT, ntz
 
 
@@ -40,7 +41,7 @@ def with_status_text(
     texts = status_texts(current_status(status_responses)).select(
         F.col("premise_id").alias("_tpid"), "status_text"
     )
-    joined = rows.join(texts, rows["premise_id"] == texts["_tpid"], "left")
+    joined = lookup_join(rows, texts, "premise_id", "_tpid", "left")
     return joined.drop("_tpid").withColumn(
         "status", F.coalesce(F.col("status_text"), F.lit(error_text))
     ).drop("status_text")

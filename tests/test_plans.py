@@ -48,7 +48,11 @@ def test_discovery_plan_before_numbering(spark, data_dir):
     plan = _plan(rows)
     for bad in NEVER + ("SinglePartition",):
         assert bad not in plan, bad
-    assert plan.count("parseJson") == 2
+    rows.collect()
+    final = _plan(rows).split("== Initial Plan ==")[0]
+    # Each reply table is parsed once, although the rows feed both the hot-key
+    # count and the status join: the shared stages are reused.
+    assert final.count("parseJson") == 2
 
 
 def test_scan_prunes_columns(spark, data_dir):
