@@ -49,7 +49,7 @@ from .plans.discovery import discover_accounts as discover
 from .plans.discovery import number_accounts as number_account_rows
 from .plans.refresh import refresh_accounts as refresh
 from .plans.scan import scan_seed_status as scan, seed_answers
-from .schemas import ACCOUNT_COLUMNS, ACCOUNT_WIDTHS, SEED_WIDTHS
+from .schemas import ACCOUNT_COLUMNS, ACCOUNT_WIDTHS, EMPTY_TEXT, ERROR_TEXT, SEED_WIDTHS
 from .session import run_timestamp
 from .sources.sinks import TableStore, checkpointed, write_accounts, write_seeds
 from .sources.tables import read_addresses as read_address_master
@@ -565,8 +565,8 @@ def account_status_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city key: accounts and premises by status class after a full refresh."""
     r = refresh(_t(spark, tables_dir, "account_cache"), _t(spark, tables_dir, "status_responses"), run_timestamp(spark))
     st = F.col("status")
-    no_update = st == "No Update Available"
-    error = st == "Status Retrieval Error"
+    no_update = st == EMPTY_TEXT
+    error = st == ERROR_TEXT
     return r.groupBy(city_key("city").alias("city")).agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count_distinct("premise_id").alias("premises"),
@@ -683,7 +683,7 @@ def seed_scan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = F.col("status")
     return scanned.groupBy(city_key("city").alias("city")).agg(
         F.count(F.lit(1)).alias("seeds"),
-        F.sum(((st != "Status Retrieval Error") & (st != "")).cast("long")).alias("with_message"),
-        F.sum((st == "Status Retrieval Error").cast("long")).alias("with_error"),
+        F.sum(((st != ERROR_TEXT) & (st != "")).cast("long")).alias("with_message"),
+        F.sum((st == ERROR_TEXT).cast("long")).alias("with_error"),
         F.sum((st == "").cast("long")).alias("still_blank"),
     )

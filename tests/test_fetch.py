@@ -3,7 +3,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from outagelink.sources.fetch import fetch_into, fetch_responses, fetch_until_answered, lookup_requests, premise_answer
+from outagelink.sources.fetch import fetch_responses, fetch_until_answered, lookup_requests, premise_answer
 from outagelink.sources.sinks import TableStore
 
 

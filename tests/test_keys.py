@@ -1,6 +1,5 @@
 import itertools
 
-from pyspark.sql import functions as F
 
 from outagelink.functions.keys import city_key, null_aware_lookup_key, strict_lookup_key
 

@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from outagelink.operators.matching import first_match_status, match_outcomes
 

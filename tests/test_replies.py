@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from outagelink.operators.replies import (
     current_premises,
