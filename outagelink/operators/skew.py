@@ -46,9 +46,13 @@ def lookup_join(
     """``many`` joined to ``one`` (at most one row per key) on many_key = one_key.
 
     ``hot_rows`` (setting ``outagelink.skew.hotRows``) and ``buckets``
-    (``outagelink.skew.buckets``) control the salting of hot keys."""
-    hot_rows = hot_rows or _setting(many, "outagelink.skew.hotRows", DEFAULT_HOT_ROWS)
+    (``outagelink.skew.buckets``) control the salting of hot keys; a
+    ``hot_rows`` of 0 turns salting off, for data known to have no hot keys."""
+    if hot_rows is None:
+        hot_rows = _setting(many, "outagelink.skew.hotRows", DEFAULT_HOT_ROWS)
     buckets = buckets or _setting(many, "outagelink.skew.buckets", DEFAULT_BUCKETS)
+    if hot_rows <= 0 or buckets <= 1:
+        return many.join(one, F.col(many_key) == F.col(one_key), how)
     # Bounded by count(many) / hot_rows rows, so it is safe to broadcast.
     hot = F.broadcast(hot_keys(many, many_key, hot_rows))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), F.lit(buckets)).cast("int")

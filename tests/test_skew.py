@@ -76,3 +76,14 @@ def test_hot_premise_refresh_join_is_salted(spark):
     assert salted == plain
     assert sum(1 for v in salted.values() if v == "new") == n // 3
     assert len(spread) >= 4 and max(r["count"] for r in spread) < n // 3
+
+
+def test_salting_can_be_switched_off(spark):
+    from outagelink.operators.skew import lookup_join
+
+    many = spark.createDataFrame([(i, "k" if i % 2 else f"k{i}") for i in range(50)], "id long, key string")
+    one = spark.createDataFrame([("k", "v")], "_k string, value string")
+    salted = sorted(lookup_join(many, one, "key", "_k", hot_rows=5, buckets=4).collect())
+    plain = sorted(lookup_join(many, one, "key", "_k", hot_rows=0).collect())
+    assert salted == plain
+    assert sum(1 for r in plain if r["value"] == "v") == 25

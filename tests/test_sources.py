@@ -54,3 +54,19 @@ def test_jdbc_round_trip_in_process_database(spark):
     write_jdbc(accounts, url, "ACCOUNTS", mode="overwrite", **opts)
     back = read_jdbc_table(spark, url, "ACCOUNTS", "account_cache", preferTimestampNTZ="true", **opts)
     assert back.collect() == accounts.collect()
+
+
+def test_conform_splits_every_row(spark, scratch_dir):
+    from outagelink.operators.conform import conform
+    from outagelink.schemas import SEED_WIDTHS
+
+    from helpers import address, addresses_df
+
+    # Made-up rows: one too long, one with a wide state, one that fits.
+    rows = [address(1, full="x" * 255), address(2), address(3, name="Oak" + " " * 60)]
+    df = addresses_df(spark, rows)
+    df = df.withColumn("state", F.when(F.col("address_id") == 2, F.lit("CAL")).otherwise(F.col("state")))
+    valid, rejected = conform(df, SEED_WIDTHS)
+    assert [r["address_id"] for r in valid.collect()] == [3]
+    assert sorted((r["address_id"], tuple(r["problems"])) for r in rejected.collect()) == [
+        (1, ("full_address",)), (2, ("state",))]
