@@ -22,6 +22,7 @@ _SKIP = {"read_table", "table_path", "run_timestamp", "order_top"}
 
 
 def available() -> dict:
+    """Every job runnable from the command line, by name."""
     found = {}
     for module in (jobs, stream_jobs):
         for name in dir(module):
@@ -34,6 +35,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job (or list them) from command-line arguments."""
     parser = argparse.ArgumentParser(prog="outagelink", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables", nargs="?", help="folder holding the input tables as <name>.parquet")

@@ -79,6 +79,7 @@ def null_aware_lookup_key() -> Column:
 
 
 def lookup_key(mode: str = STRICT) -> Column:
+    """The strict or null-aware lookup key over the address columns."""
     if mode == STRICT:
         return strict_lookup_key()
     if mode == NULL_AWARE:

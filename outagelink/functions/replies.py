@@ -49,6 +49,7 @@ def parsed(body: Column | str) -> Column:
 
 
 def is_json(body: Column | str) -> Column:
+    """True when the body parses as JSON."""
     return parsed(body).isNotNull()
 
 
@@ -78,6 +79,7 @@ def item_field(item: Column, field: str) -> Column:
 
 
 def premise_item_struct(item: Column) -> Column:
+    """The fields of one premise item as a struct of strings."""
     return F.struct(*[item_field(item, src).alias(dst) for src, dst in PREMISE_FIELDS])
 
 

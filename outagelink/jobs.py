@@ -171,22 +171,27 @@ def conform_account_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_counts_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address rows per usable city key: the work list of a run."""
     return city_counts(_t(spark, tables_dir, "addresses"))
 
 
 def city_counts_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached accounts per usable city key: the work list of a refresh."""
     return city_counts(_t(spark, tables_dir, "account_cache"))
 
 
 def order_cities_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities of the address master, largest first (ties by name), with their position."""
     return order_cities(city_counts(_t(spark, tables_dir, "addresses")), BY_SIZE)
 
 
 def order_cities_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities of the address master in name order, with their position."""
     return order_cities(city_counts(_t(spark, tables_dir, "addresses")), BY_NAME)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of the account cache: records and distinct city keys (blank counts, NULL does not)."""
     return summarize(_t(spark, tables_dir, "account_cache"))
 
 
@@ -196,22 +201,27 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_premise_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest usable premise search reply per searched key."""
     return latest_responses(_t(spark, tables_dir, "premise_responses"), PREMISE)
 
 
 def latest_status_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest JSON status reply per premise id."""
     return latest_responses(_t(spark, tables_dir, "status_responses"), STATUS)
 
 
 def parse_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per premise listed in each key's newest usable search reply, in reply order."""
     return current_premises(_t(spark, tables_dir, "premise_responses"))
 
 
 def parse_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kind, cleaned message and stop flag of each premise's newest JSON status reply."""
     return current_status(_t(spark, tables_dir, "status_responses"))
 
 
 def status_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text stored on accounts for each premise's current status."""
     return status_texts(current_status(_t(spark, tables_dir, "status_responses")))
 
 
@@ -279,10 +289,12 @@ def _unanswered(requests: DataFrame, responses: DataFrame, service: str) -> Data
 
 
 def unanswered_premise_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Premise searches still without a usable reply, with the tries stored so far."""
     return _unanswered(premise_requests(spark, tables_dir), _t(spark, tables_dir, "premise_responses"), PREMISE)
 
 
 def unanswered_status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status lookups still without a JSON reply, with the tries stored so far."""
     return _unanswered(status_requests(spark, tables_dir), _t(spark, tables_dir, "status_responses"), STATUS)
 
 
@@ -302,14 +314,17 @@ def lookup_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates in their seed's city (case ignored, spaces kept)."""
     return _candidates(spark, tables_dir, CITY).select("seed_id", "pos", "premise_id", "city", "zip_code")
 
 
 def match_city_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates in their seed's city whose ZIP equals the seed's exactly."""
     return _candidates(spark, tables_dir, CITY_ZIP).select("seed_id", "pos", "premise_id", "city", "zip_code")
 
 
 def match_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate labelled matched, other_zip or other_city."""
     return label_outcomes(_candidates(spark, tables_dir)).select("seed_id", "pos", "premise_id", "outcome")
 
 
@@ -459,6 +474,7 @@ def run_entry_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cached account with the parsed current status of its premise."""
     c = _t(spark, tables_dir, "account_cache")
     return acc.lookup_status(c, current_status(_t(spark, tables_dir, "status_responses"))).select(
         "account_id", "premise_id", "kind", "message", "stops"
@@ -466,6 +482,7 @@ def lookup_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reset_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cached account with its status cleared and stamped with the run time."""
     return acc.reset_status(_t(spark, tables_dir, "account_cache"), run_timestamp(spark))
 
 
@@ -515,6 +532,7 @@ def run_entry_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accounts_in_seed_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached accounts whose city key is one of the address master's city keys."""
     return acc.accounts_in_seed_cities(_t(spark, tables_dir, "account_cache"), _t(spark, tables_dir, "addresses"))
 
 

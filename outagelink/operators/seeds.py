@@ -71,6 +71,7 @@ def filter_cities(
 
 
 def with_city_key(df: DataFrame, city_col: str = "city") -> DataFrame:
+    """Add the ``city_key`` column (upper case, trailing spaces removed)."""
     return df.withColumn(CITY_KEY, city_key(city_col))
 
 
@@ -107,6 +108,7 @@ def pending_filter(retry_errors: bool = False) -> Column:
 
 
 def pending_seeds(seeds: DataFrame, retry_errors: bool = False) -> DataFrame:
+    """Seeds a resumed scan still has to process."""
     return seeds.where(pending_filter(retry_errors))
 
 

@@ -61,6 +61,7 @@ def number_accounts(rows: DataFrame, seeds: int, start: int = 1) -> DataFrame:
 
 
 def to_accounts(numbered: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Shape numbered discovery rows into the account table's columns."""
     return numbered.select(
         "account_id",
         clean_address("address").alias("address"),

@@ -67,6 +67,7 @@ class TableStore:
         return sorted(out)
 
     def location(self, name: str) -> str | None:
+        """Folder of the newest committed version of ``name``, or None."""
         versions = self._versions(name)
         if not versions:
             return None
@@ -74,9 +75,11 @@ class TableStore:
 
     # -- reads and writes ---------------------------------------------------
     def exists(self, name: str) -> bool:
+        """True when ``name`` has a committed version."""
         return self.location(name) is not None
 
     def read(self, name: str) -> DataFrame:
+        """The newest committed version of ``name``."""
         where = self.location(name)
         if where is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")

@@ -44,6 +44,7 @@ def conform_read(df: DataFrame, schema: T.StructType, source: str = "table") ->
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table checked against ``schema``."""
     return conform_read(spark.read.parquet(path), schema, path)
 
 
