@@ -412,7 +412,9 @@ def number_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _discovery_run(spark, tables_dir, name, key_mode="strict", cities=None, dedupe=False):
     run_ts = run_timestamp(spark)
     store = TableStore.for_session(spark, name)
-    seeds = write_seeds(store, make_seeds(_t(spark, tables_dir, "addresses"), run_ts, key_mode))
+    # A city-focused run stores the seed table by city, so its reads skip other cities.
+    by_city = cities is not None
+    seeds = write_seeds(store, make_seeds(_t(spark, tables_dir, "addresses"), run_ts, key_mode), by_city=by_city)
     found = discover(
         seeds,
         _t(spark, tables_dir, "premise_responses"),
@@ -651,7 +653,7 @@ def _scan_run(spark, tables_dir, name, cities, resume=False, retry_errors=False)
     seeds = make_seeds(_t(spark, tables_dir, "addresses"), run_ts)
     if resume:
         seeds = with_prior_status(seeds, _t(spark, tables_dir, "scan_progress"), F.lit(None).cast("timestamp_ntz"))
-    seeds = store.overwrite(seeds, "seeds")
+    seeds = write_seeds(store, seeds, by_city=cities is not None)
     out = scan(
         seeds,
         _t(spark, tables_dir, "premise_responses"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
@@ -85,12 +86,21 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(where)
 
-    def overwrite(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the new version of table ``name`` and return it as read back."""
+    def overwrite(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the new version of table ``name`` and return it as read back.
+
+        With ``partition_by`` the table is written in one folder per value of that
+        string column, so filters on it skip whole folders; it is read back with
+        the written schema (no type inference from folder names) and column order."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         where = f"{self.root}/{name}/v={nxt:06d}"
-        df.write.mode("errorifexists").parquet(where)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(where)
+        if partition_by:
+            return self.spark.read.schema(df.schema).parquet(where).select(*df.columns)
         return self.spark.read.parquet(where)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
@@ -103,9 +113,21 @@ class TableStore:
         return self.spark.read.parquet(where)
 
 
-def write_seeds(store: TableStore, seeds: DataFrame) -> DataFrame:
-    """Replace the seed table with ``seeds`` (a new version); returns it as read back."""
-    return store.overwrite(seeds, "seeds")
+def write_seeds(store: TableStore, seeds: DataFrame, by_city: bool = False, spread: int = 16) -> DataFrame:
+    """Replace the seed table with ``seeds`` (a new version); returns it as read back.
+
+    With ``by_city`` the table gains a ``city_key`` column and one folder per
+    city key, so city-focused runs read only their cities' files.  Rows are
+    shuffled by (city key, a hash of the seed id modulo ``spread``) first, so
+    each city is written by up to ``spread`` tasks -- a city holding a third of
+    the rows is not written by one task -- and each task writes few folders."""
+    if not by_city:
+        return store.overwrite(seeds, "seeds")
+    from ..functions.keys import city_key
+
+    keyed = seeds.withColumn("city_key", city_key("city"))
+    salt = F.pmod(F.xxhash64("seed_id"), F.lit(spread))
+    return store.overwrite(keyed.repartition("city_key", salt), "seeds", partition_by="city_key")
 
 
 def write_accounts(store: TableStore, accounts: DataFrame, mode: str = "overwrite") -> DataFrame:

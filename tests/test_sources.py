@@ -70,3 +70,31 @@ def test_conform_splits_every_row(spark, scratch_dir):
     assert [r["address_id"] for r in valid.collect()] == [3]
     assert sorted((r["address_id"], tuple(r["problems"])) for r in rejected.collect()) == [
         (1, ("full_address",)), (2, ("state",))]
+
+
+def test_seed_table_by_city_round_trip_and_pruning(spark, scratch_dir):
+    import re
+
+    from outagelink.operators.seeds import build_seeds, filter_cities
+    from outagelink.schemas import SEED_COLUMNS
+    from outagelink.sources.sinks import write_seeds
+
+    from helpers import RUN_TS, address, addresses_df
+
+    # Made-up addresses: a numeric-looking city, a blank one, a NULL one and accented text.
+    rows = [address(1, city="Alamo"), address(2, city="alamo "), address(3, city="123"), address(4, city=""),
+            address(5, city=None), address(6, city="Cañon City"), address(7, city="Alamo")]
+    seeds = build_seeds(addresses_df(spark, rows), RUN_TS)
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    plain = write_seeds(store, seeds)
+    by_city = write_seeds(store, seeds, by_city=True)
+    assert sorted(by_city.select(*SEED_COLUMNS).collect()) == sorted(plain.collect())
+    assert by_city.schema["city_key"].dataType.simpleString() == "string"
+    focus = spark.createDataFrame([("ALAMO",), ("123 ",), ("cañon city",)], "city string")
+    for cities in (["Alamo", "123"], focus):
+        got = sorted(r["address_id"] for r in filter_cities(by_city, cities).collect())
+        want = sorted(r["address_id"] for r in filter_cities(plain, cities).collect())
+        assert got == want
+    assert sorted(r["address_id"] for r in filter_cities(by_city).collect()) == [1, 2, 3, 6, 7]
+    plan = filter_cities(by_city, focus)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*city_key", plan)
