@@ -1,68 +1,28 @@
-"""Lookup joins that stay balanced when one key holds a large share of the rows.
-
-Status lookups join many rows (accounts, matches) to one row per premise id.
-The premise side is an aggregation already partitioned by premise id, so the
-adaptive skew-join rule, which needs a shuffle on both sides, cannot split a
-premise shared by a third of all accounts.  ``lookup_join`` does it
-explicitly: keys with at least ``hot_rows`` rows on the many side are found
-with a partial aggregation -- at most rows / hot_rows keys, a bounded table --
-and their rows are spread over ``buckets`` salt values while their one lookup
-row is copied once per salt value.  Other keys join exactly as before.
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join partition only when both sides were
+shuffled for the join itself.  A side that is already partitioned by the key,
+such as the result of an aggregation, is taken as it is, and then a key shared
+by a third of all rows ends up in one task.  Comparing a hash of the key as well
+changes no result, since equal keys have equal hashes, but asks for a
+partitioning that no earlier step has produced.  Both sides are shuffled and
+the hot key can be split, with no threshold, no extra pass and no salt.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_BUCKETS = 64
-
-
-def _setting(df: DataFrame, key: str, default: int) -> int:
-    return int(df.sparkSession.conf.get(key, str(default)))
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    """Keys with at least ``hot_rows`` rows: at most count(df) / hot_rows of them."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= hot_rows)
-        .select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot"))
-    )
 
+def same_key(*pairs: tuple[Column, Column]) -> Column:
+    """Join condition: every pair is equal, and so are the hashes of both sides."""
+    equal = reduce(lambda x, y: x & y, [left == right for left, right in pairs])
+    return equal & (F.xxhash64(*[p[0] for p in pairs]) == F.xxhash64(*[p[1] for p in pairs]))
 
-def lookup_join(
-    many: DataFrame,
-    one: DataFrame,
-    many_key: str,
-    one_key: str,
-    how: str = "left",
-    hot_rows: int | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
-    """``many`` joined to ``one`` (at most one row per key) on many_key = one_key.
 
-    ``hot_rows`` (setting ``outagelink.skew.hotRows``) and ``buckets``
-    (``outagelink.skew.buckets``) control the salting of hot keys; a
-    ``hot_rows`` of 0 turns salting off, for data known to have no hot keys."""
-    if hot_rows is None:
-        hot_rows = _setting(many, "outagelink.skew.hotRows", DEFAULT_HOT_ROWS)
-    buckets = buckets or _setting(many, "outagelink.skew.buckets", DEFAULT_BUCKETS)
-    if hot_rows <= 0 or buckets <= 1:
-        return many.join(one, F.col(many_key) == F.col(one_key), how)
-    # Bounded by count(many) / hot_rows rows, so it is safe to broadcast.
-    hot = F.broadcast(hot_keys(many, many_key, hot_rows))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), F.lit(buckets)).cast("int")
-    m = many.join(hot, F.col(many_key) == F.col("_hot_key"), "left").select(
-        *[F.col(c) for c in many.columns],
-        F.when(F.col("_hot"), spread).otherwise(F.lit(0)).alias("_salt"),
-    )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    o = one.join(hot, F.col(one_key) == F.col("_hot_key"), "left").select(
-        *[F.col(c) for c in one.columns], F.explode(copies).alias("_salt_one")
-    )
-    joined = m.join(o, (F.col(many_key) == F.col(one_key)) & (F.col("_salt") == F.col("_salt_one")), how)
-    return joined.drop("_salt", "_salt_one")
+def lookup_join(many: DataFrame, one: DataFrame, many_key: str, one_key: str, how: str = "left") -> DataFrame:
+    """``many`` joined to ``one`` (at most one row per key) on many_key = one_key."""
+    return many.join(one, same_key((many[many_key], one[one_key])), how)

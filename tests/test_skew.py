@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from outagelink.operators.seeds import build_seeds
+from outagelink.operators.skew import lookup_join
 from outagelink.plans.discovery import city_matches
 from outagelink.plans.refresh import refresh_accounts
 from outagelink.schemas import ACCOUNTS, ADDRESSES, RESPONSES
@@ -58,7 +59,7 @@ def test_hot_lookup_key_join_is_split(spark):
     assert "SortMergeJoin(skew=true)" in plan
 
 
-def test_hot_premise_refresh_join_is_salted(spark):
+def test_hot_premise_refresh_join_is_split(spark):
     # Made-up accounts: a third of them share one premise id.
     n = 30000
     accounts = spark.createDataFrame(
@@ -67,23 +68,16 @@ def test_hot_premise_refresh_join_is_salted(spark):
     replies = spark.createDataFrame(
         [("hot", 1, dt.datetime(2026, 9, 1), '{"Items":[{"message":"new"}]}'),
          ("p1", 1, dt.datetime(2026, 9, 1), '{"Items":[]}')], RESPONSES)
-    plain = {r["account_id"]: r["status"] for r in refresh_accounts(accounts, replies, RUN_TS).collect()}
-    conf = dict(SKEW_CONF, **{"outagelink.skew.hotRows": "1000", "outagelink.skew.buckets": "8"})
-    with settings(spark, conf):
+    with settings(spark, SKEW_CONF):
         out = refresh_accounts(accounts, replies, RUN_TS)
-        salted = {r["account_id"]: r["status"] for r in out.collect()}
         spread = out.where("premise_id = 'hot'").groupBy(F.spark_partition_id()).count().collect()
-    assert salted == plain
-    assert sum(1 for v in salted.values() if v == "new") == n // 3
+        got = {r["account_id"]: r["status"] for r in out.collect()}
+    assert sum(1 for v in got.values() if v == "new") == n // 3
     assert len(spread) >= 4 and max(r["count"] for r in spread) < n // 3
 
 
-def test_salting_can_be_switched_off(spark):
-    from outagelink.operators.skew import lookup_join
-
-    many = spark.createDataFrame([(i, "k" if i % 2 else f"k{i}") for i in range(50)], "id long, key string")
-    one = spark.createDataFrame([("k", "v")], "_k string, value string")
-    salted = sorted(lookup_join(many, one, "key", "_k", hot_rows=5, buckets=4).collect())
-    plain = sorted(lookup_join(many, one, "key", "_k", hot_rows=0).collect())
-    assert salted == plain
-    assert sum(1 for r in plain if r["value"] == "v") == 25
+def test_lookup_join_keeps_rows_without_a_match(spark):
+    many = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, key string")
+    one = spark.createDataFrame([("a", "v"), (None, "w")], "_k string, value string")
+    got = {r["id"]: r["value"] for r in lookup_join(many, one, "key", "_k").collect()}
+    assert got == {1: "v", 2: None, 3: None}
