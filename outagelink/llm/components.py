@@ -44,19 +44,24 @@ def _join_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(low)], ["node", "low"])
 
 
+LINKS_A_TASK = 500_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` that is not the smallest of its component.
 
     ``links`` has two long columns without nulls, in any order and direction,
     repeats and self-links allowed.  ``component`` is the smallest node reachable."""
     links = links.toDF("node", "low")
+    links = checkpointed(links)
     while True:
-        links = map_batches(links, _join_in_task, "node long, low long")
+        held = links.coalesce(links.count() // LINKS_A_TASK + 1)  # each task joins as many as it can hold
+        links = map_batches(held, _join_in_task, "node long, low long")
         lowest = F.min("low").over(Window.partitionBy("node"))
         links = checkpointed(links.distinct().withColumn("lowest", lowest))
         if links.where("low != lowest").isEmpty():
             break
-        links = links.select("node", "lowest").union(links.where("low != lowest").select("low", "lowest"))
+        links = checkpointed(links.select("node", "lowest").union(links.where("low != lowest").select("low", "lowest")).distinct())
     tree = links.select("node", F.col("low").alias("component"))
     while True:
         up = tree.select(F.col("node").alias("_node"), F.col("component").alias("_up"))

@@ -8,9 +8,11 @@ class meets its likeliest partners however crowded its region is: the depth at
 which they agree is small where texts are few and grows where many are alike.
 A run of neighbours is followed further as long as it leads to new classes.
 
-Candidates are confirmed on the full shingle sets.  The likeliest ones, those
-that hold the candidates together, are confirmed first; of the others only
-those between groups that are still apart, as they alone can change the result.
+Candidates are confirmed on the full shingle sets.  The first search keeps only
+the likeliest pairs that hold each region's candidates together.  With the groups
+that these give, the second search takes every candidate between classes that
+are still apart, as no other can change the result.  So a group of any size
+costs a few pairs for each member.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.skew import lookup_join, same_key
+from ..operators.skew import lookup_join
 from .components import connected_components, join_links
 from .storage import checkpointed, map_batches
 from .words import shingle_hashes, word_hashes
@@ -88,27 +90,27 @@ def _full_sets(size: int):
     return task
 
 
-def _neighbours(ids: np.ndarray, signs: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Pairs (a, b, hashes in common) of one sorted order whose signatures and set
-    sizes allow the similarity.  The search goes on to more distant neighbours
-    until a round of them brings no two groups together."""
+def _neighbours(ids: np.ndarray, groups: np.ndarray, signs: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Pairs (a, b, hashes in common) of one sorted order whose groups differ and whose
+    signatures and set sizes allow the similarity.  The search goes on to more distant
+    neighbours until a round of them brings no more groups together."""
     t = percent / 100
     # A pair at the threshold agrees in fewer hashes in one case of 300,000.
     least = HASHES * t - 4.5 * (HASHES * t * (1 - t)) ** 0.5
-    found, joined = [], 0
+    found, apart, joined = [], [], 0
     for first in range(1, len(ids), NEIGHBOURS):
         for step in range(first, min(first + NEIGHBOURS, len(ids))):
             same = signs[step:] == signs[:-step]
             at = np.flatnonzero(same[:, :MIN_PREFIX].all(axis=1))
             alike = same[at].sum(axis=1)
             low, high = np.minimum(sizes[at], sizes[at + step]), np.maximum(sizes[at], sizes[at + step])
-            good = (alike >= least) & (100 * low >= percent * high) & (ids[at] != ids[at + step])
+            good = (alike >= least) & (100 * low >= percent * high) & (groups[at] != groups[at + step])
             at, alike = at[good], alike[good]
             found.append(np.stack([np.minimum(ids[at], ids[at + step]), np.maximum(ids[at], ids[at + step]), alike]))
-        a, b, _ = np.concatenate(found, axis=1)
-        if len(join_links(a, b)[0]) == joined:
+            apart.append(np.stack([groups[at], groups[at + step]]))
+        before, joined = joined, len(join_links(*np.concatenate(apart, axis=1))[0])
+        if joined == before:
             break
-        joined = len(join_links(a, b)[0])
     return list(np.concatenate(found, axis=1)) if found else [np.zeros(0, np.int64)] * 3
 
 
@@ -129,41 +131,53 @@ def _spanning(a: np.ndarray, b: np.ndarray, alike: np.ndarray) -> np.ndarray:
     return chosen
 
 
-_FOUND = "turn int, a long, b long, likely boolean, n long, sign binary"
+_FOUND = "turn int, a long, b long, group long, n long, sign binary"
+_NAMES = ["turn", "a", "b", "group", "n", "sign"]
 
 
-def _search(percent: int, inner: bool):
-    """Candidates of sorted rows (turn, id, n, sign).  With ``inner``, also the rows at
-    both ends of the task, whose neighbours may be in another one."""
+def _search(percent: int, spanning: bool, inner: bool):
+    """Candidates of sorted rows (turn, id, group, n, sign).  With ``inner``, also the rows
+    at both ends of the task, whose neighbours may be in another one."""
 
     def task(batches):
         held = [b for b in batches if b.num_rows]
         if not held:
             return
         rows = pa.Table.from_batches(held).combine_chunks()
-        turns, ids, sizes = (rows.column(i).to_numpy() for i in range(3))
-        signs = np.frombuffer(b"".join(rows.column(3).to_pylist()), ">u2").reshape(-1, HASHES)
+        turns, ids, groups, sizes = (rows.column(i).to_numpy() for i in range(4))
+        signs = np.frombuffer(b"".join(rows.column(4).to_pylist()), ">u2").reshape(-1, HASHES)
         cuts = [0, *(np.flatnonzero(np.diff(turns)) + 1).tolist(), len(turns)]
         for i, j in zip(cuts[:-1], cuts[1:]):
-            a, b, alike = _neighbours(ids[i:j], signs[i:j], sizes[i:j], percent)
-            likely = _spanning(a, b, alike) if turns[i] % (ORDERS // 2) == 0 else np.zeros(len(a), bool)
+            a, b, alike = _neighbours(ids[i:j], groups[i:j], signs[i:j], sizes[i:j], percent)
+            if spanning:
+                chosen = _spanning(a, b, alike)
+                a, b = a[chosen], b[chosen]
+            none = pa.nulls(len(a), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(a), turns[i], np.int32)), pa.array(a), pa.array(b), pa.array(likely),
-                 pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.binary())],
-                ["turn", "a", "b", "likely", "n", "sign"],
-            )
+                [pa.array(np.full(len(a), turns[i], np.int32)), pa.array(a), pa.array(b), none, none, pa.nulls(len(a), pa.binary())], _NAMES)
         if inner:
             ends = np.unique(np.concatenate([np.arange(len(ids))[: 2 * NEIGHBOURS], np.arange(len(ids))[-2 * NEIGHBOURS :]]))
-            edge = rows.take(pa.array(ends))
-            yield pa.RecordBatch.from_arrays(
-                [edge.column(0).combine_chunks(), edge.column(1).combine_chunks(), pa.nulls(len(ends), pa.int64()),
-                 pa.array(np.zeros(len(ends), bool)), edge.column(2).combine_chunks(), edge.column(3).combine_chunks()],
-                ["turn", "a", "b", "likely", "n", "sign"],
-            )
+            turn, one, group, n, sign = (c.combine_chunks() for c in rows.take(pa.array(ends)).columns)
+            yield pa.RecordBatch.from_arrays([turn, one, pa.nulls(len(ends), pa.int64()), group, n, sign], _NAMES)
 
     return task
 
 
+def _candidates(classes: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """(a, b, first): candidate pairs of ``classes`` (id, group, n, sign) from all sorted orders;
+    ``first`` marks those from two orders that have no part of the signature in common."""
+    step = 2 * (HASHES // ORDERS)
+    turned = F.expr(f"concat(substring(sign, turn * {step} + 1), substring(sign, 1, turn * {step}))")
+    orders = classes.select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "id", "group", "n", "sign")
+    rows = orders.withColumn("sign", turned).repartitionByRange("turn", "sign", "id").sortWithinPartitions("turn", "sign", "id")
+    found = checkpointed(map_batches(rows, _search(percent, spanning, inner=True), _FOUND))
+    ends = found.where("b IS NULL").select("turn", F.col("a").alias("id"), "group", "n", "sign")
+    ends = ends.repartition(ORDERS, "turn").sortWithinPartitions("turn", "sign", "id")
+    across = map_batches(ends, _search(percent, spanning, inner=False), _FOUND)
+    first = F.max(F.col("turn").isin(0, ORDERS // 2)).alias("first")
+    return checkpointed(found.where("b IS NOT NULL").union(across).groupBy("a", "b").agg(first))
+
+
 def _confirm(percent: int):
     def task(batches):
         for batch in batches:
@@ -210,26 +224,15 @@ def near_duplicates(
         .groupBy("mark")
         .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sign").alias("sign"))
     )
-    step = 2 * (HASHES // ORDERS)
-    orders = classes.select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "id", "n", "sign").select(
-        "turn", "id", "n", F.expr(f"concat(substring(sign, turn * {step} + 1), substring(sign, 1, turn * {step}))").alias("sign")
-    )
-    rows = orders.repartitionByRange("turn", "sign", "id").sortWithinPartitions("turn", "sign", "id")
-    found = checkpointed(map_batches(rows, _search(percent, inner=True), _FOUND))
-    ends = found.where("b IS NULL").select("turn", F.col("a").alias("id"), "n", "sign")
-    ends = ends.repartition(ORDERS, "turn").sortWithinPartitions("turn", "sign", "id")
-    across = map_batches(ends, _search(percent, inner=False), _FOUND)
-    pairs = checkpointed(
-        found.where("b IS NOT NULL").union(across).groupBy("a", "b").agg(F.max("likely").alias("likely"))
-    )
+    pairs = _candidates(classes.withColumn("group", F.col("id")), percent, spanning=True)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     full = map_batches(texts, _full_sets(shingle), "id long, shingles binary")
     sets = checkpointed(full.where("shingles IS NOT NULL").join(wanted, "id"))
-    links = _confirmed(pairs.where("likely").select("a", "b"), sets, percent)
-    groups = connected_components(links)
-    rest = _apart(pairs.where("NOT likely").select("a", "b"), groups)
-    links = links.union(_confirmed(rest, sets, percent))
+    links = _confirmed(pairs.where("first"), sets, percent)
     groups = connected_components(links)
+    grouped = classes.join(groups, classes["id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "id"))
+    rest = _candidates(grouped, percent, spanning=False)
+    groups = connected_components(links.union(_confirmed(rest, sets, percent)))
     named = classes.join(groups, classes["id"] == groups["node"], "left").select(
         F.col("mark").alias("_mark"), F.coalesce("component", "id").alias("component_id")
     )
@@ -242,10 +245,3 @@ def near_duplicates(
         F.coalesce(F.col("id") == group, F.lit(False)).alias("kept"),
     )
 
-
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs whose ends are in different groups."""
-    for end in ("a", "b"):
-        named = groups.select(F.col("node").alias(f"_{end}"), F.col("component").alias(f"{end}_group"))
-        pairs = pairs.join(named, same_key((F.col(end), F.col(f"_{end}"))), "left")
-    return pairs.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
