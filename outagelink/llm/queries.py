@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import near_dedup, packing, token_files
+from . import near_dedup, packing, pii, token_files
 from .tokens import read_tokenizer
 
 
@@ -35,3 +35,15 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(table(spark, folder, "documents"), target, read_tokenizer("word_bpe_49k.json"), end_id=2)
     read = token_files.read_token_files(spark, target)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = pii.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    return found.select(
+        "doc_id",
+        *[c.alias(name) for name, c in pii.count_kinds(F.col("spans"), pii.KINDS[:4]).items()],
+        F.sha2(pii.as_text(strict), 256).alias("base_sha256"),
+        pii.as_text(F.col("spans")).alias("spans"),
+    )
