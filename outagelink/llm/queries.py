@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import near_dedup, packing, pii, token_files
+from . import decontaminate, near_dedup, packing, pii, token_files
 from .tokens import read_tokenizer
 
 
@@ -47,3 +47,8 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(pii.as_text(strict), 256).alias("base_sha256"),
         pii.as_text(F.col("spans")).alias("spans"),
     )
+
+
+def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold four fifths or more of a benchmark item."""
+    return decontaminate.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
