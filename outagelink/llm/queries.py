@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import decontaminate, near_dedup, packing, pii, token_files
+from . import decontaminate, near_dedup, packing, pii, quality, token_files, toxicity
 from .tokens import read_tokenizer
 
 
@@ -52,3 +52,16 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold four fifths or more of a benchmark item."""
     return decontaminate.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labelled ones is held out for measuring it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    scores = toxicity.score_toxicity(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document and whether to keep it."""
+    return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
