@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import decontaminate, near_dedup, packing, pii, quality, token_files, toxicity
+from . import decontaminate, embedding_dedup, near_dedup, packing, pii, quality, token_files, toxicity, url_filter
 from .tokens import read_tokenizer
 
 
@@ -65,3 +65,22 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document and whether to keep it."""
     return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return embedding_dedup.near_vectors(table(spark, folder, "embeddings"), threshold=0.9)
+
+
+URL_RULES = {
+    "com/": url_filter.ALLOW,
+    "example.com/en/": url_filter.BLOCK,
+    "www.example.com/en/": url_filter.ALLOW,
+    "net/es/": url_filter.BLOCK,
+    "net/fr/": url_filter.BLOCK,
+}
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of each page is wanted."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
