@@ -12,6 +12,7 @@ all tasks, so documents are never shuffled and any number of items will do.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -70,35 +71,41 @@ def _seeds(items: list) -> tuple[np.ndarray, ...]:
     return h[order], np.concatenate(item)[order], np.concatenate(place)[order], lengths
 
 
+def _matches(texts: pa.Array, seeds: tuple, least: float) -> list[tuple]:
+    """(row, item_id, coverage, tiles, longest) for each text and item that match."""
+    keys, key_item, key_place, lengths, item_ids = seeds
+    out = []
+    for first, words, starts in word_hashes(texts):
+        if len(words) < SEED:
+            continue
+        runs = shingle_hashes(words, SEED)
+        low, high = np.searchsorted(keys, runs, "left"), np.searchsorted(keys, runs, "right")
+        at = np.flatnonzero(high > low)
+        doc = np.searchsorted(starts, at, "right") - 1
+        inside = at + SEED <= starts[doc + 1]  # a run must not reach into the next document
+        at, doc = at[inside], doc[inside]
+        for d in np.unique(doc).tolist():
+            mine = at[doc == d]
+            n = high[mine] - low[mine]
+            key = np.repeat(low[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            doc_at = np.repeat(mine - starts[d], n)
+            for item in np.unique(key_item[key]).tolist():
+                own = key_item[key] == item
+                places = key_place[key[own]]
+                if len(np.unique((np.unique(places)[:, None] + np.arange(SEED)).ravel())) < least * lengths[item]:
+                    continue  # even all seeds together cover too little
+                found = tiles(doc_at[own], places)
+                share = sum(t[0] for t in found) / lengths[item]
+                if share >= least:
+                    out.append((first + d, item_ids[item], share, len(found), found[0][0]))
+    return out
+
+
 def _find(shared, least: float):
     def task(batches):
-        keys, key_item, key_place, lengths, item_ids = shared.value
         for batch in batches:
-            rows = []
-            for first, words, starts in word_hashes(batch.column(1)):
-                if len(words) < SEED:
-                    continue
-                runs = shingle_hashes(words, SEED)
-                low, high = np.searchsorted(keys, runs, "left"), np.searchsorted(keys, runs, "right")
-                at = np.flatnonzero(high > low)
-                doc = np.searchsorted(starts, at, "right") - 1
-                inside = at + SEED <= starts[doc + 1]  # a run must not reach into the next document
-                at, doc = at[inside], doc[inside]
-                for d in np.unique(doc).tolist():
-                    mine = at[doc == d]
-                    n = high[mine] - low[mine]
-                    key = np.repeat(low[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    doc_at = np.repeat(mine - starts[d], n)
-                    for item in np.unique(key_item[key]).tolist():
-                        own = key_item[key] == item
-                        places = key_place[key[own]]
-                        if len(np.unique((np.unique(places)[:, None] + np.arange(SEED)).ravel())) < least * lengths[item]:
-                            continue  # even all seeds together cover too little
-                        found = tiles(doc_at[own], places)
-                        share = sum(t[0] for t in found) / lengths[item]
-                        if share >= least:
-                            rows.append((first + d, item_ids[item], share, len(found), found[0][0]))
-            row, item, share, count, longest = zip(*rows) if rows else [()] * 5
+            found = _matches(batch.column(1), shared.value, least)
+            row, item, share, count, longest = zip(*found) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(share, pa.float64()),
                  pa.array(count, pa.int32()), pa.array(longest, pa.int32())],
@@ -107,6 +114,15 @@ def _find(shared, least: float):
     return task
 
 
+def _blocks(benchmark: DataFrame) -> Iterator:
+    """The benchmark's seeds in blocks of about BLOCK_BYTES of text, each sent to all tasks."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    for block in range(blocks):
+        held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast((*_seeds(held), [r["item_id"] for r in held]))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, coverage, tiles, longest) for documents that hold ``coverage`` or more of an item's words.
@@ -114,13 +130,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     ``tiles`` counts the matched runs, ``longest`` the words of the longest.  Letter case and
     white space don't matter.  Null and empty texts match nothing, nor do items of fewer than
     five words, which occur in ordinary text.  Repeated rows give repeated results."""
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
-    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    found = []
-    for block in range(blocks):
-        held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast((*_seeds(held), [r["item_id"] for r in held]))
-        found.append(map_batches(rows, _find(shared, coverage), _FOUND))
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, [map_batches(rows, _find(shared, coverage), _FOUND) for shared in _blocks(benchmark)])
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that hold ``coverage`` or more of the words of a benchmark item."""
+
+    def task(shared):
+        def keep(batches):
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                clean[[m[0] for m in _matches(batch.column(batch.schema.get_field_index(text_col)), shared.value, coverage)]] = False
+                yield batch.filter(pa.array(clean))
+
+        return keep
+
+    for shared in _blocks(benchmark):
+        docs = map_batches(docs, task(shared), docs.schema)
+    return docs

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..operators.skew import lookup_join
 from .components import connected_components, join_links
 from .storage import checkpointed, map_batches
-from .words import shingle_hashes, word_hashes
+from .words import mix, shingle_hashes, word_hashes
 
 HASHES = 48
 ORDERS = 12
@@ -41,11 +41,11 @@ _PLUS = _rng.integers(0, 1 << 63, HASHES, dtype=np.uint64)
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """The top 16 bits of the least value that each hash function gives."""
+    """A byte for each hash function, taken from its least value."""
     least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(shingles), 4096):
         least = np.minimum(least, (shingles[i : i + 4096, None] * _TIMES + _PLUS).min(axis=0))
-    return (least >> np.uint64(48)).astype(">u2").tobytes()
+    return (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 def packed(shingles: np.ndarray) -> bytes:
@@ -145,7 +145,7 @@ def _search(percent: int, spanning: bool, inner: bool):
             return
         rows = pa.Table.from_batches(held).combine_chunks()
         turns, ids, groups, sizes = (rows.column(i).to_numpy() for i in range(4))
-        signs = np.frombuffer(b"".join(rows.column(4).to_pylist()), ">u2").reshape(-1, HASHES)
+        signs = np.frombuffer(b"".join(rows.column(4).to_pylist()), np.uint8).reshape(-1, HASHES)
         cuts = [0, *(np.flatnonzero(np.diff(turns)) + 1).tolist(), len(turns)]
         for i, j in zip(cuts[:-1], cuts[1:]):
             a, b, alike = _neighbours(ids[i:j], groups[i:j], signs[i:j], sizes[i:j], percent)
@@ -166,7 +166,7 @@ def _search(percent: int, spanning: bool, inner: bool):
 def _candidates(classes: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """(a, b, first): candidate pairs of ``classes`` (id, group, n, sign) from all sorted orders;
     ``first`` marks those from two orders that have no part of the signature in common."""
-    step = 2 * (HASHES // ORDERS)
+    step = HASHES // ORDERS
     turned = F.expr(f"concat(substring(sign, turn * {step} + 1), substring(sign, 1, turn * {step}))")
     orders = classes.select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "id", "group", "n", "sign")
     rows = orders.withColumn("sign", turned).repartitionByRange("turn", "sign", "id").sortWithinPartitions("turn", "sign", "id")
@@ -245,3 +245,14 @@ def near_duplicates(
         F.coalesce(F.col("id") == group, F.lit(False)).alias("kept"),
     )
 
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, that with the smallest id.
+
+    Of repeated rows one stays.  Rows without an id stay, as no group can name them."""
+    groups = near_duplicates(docs, shingle, percent, id_col, text_col)
+    kept = groups.where("kept").select(F.col(id_col).alias("_kept")).distinct()
+    text = f"_{text_col}_hash"
+    named = docs.join(kept, F.col(id_col) == F.col("_kept"), "left_semi").withColumn(text, F.xxhash64(text_col))
+    return named.dropDuplicates([id_col, text]).drop(text).union(docs.where(F.col(id_col).isNull()))

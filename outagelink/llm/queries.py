@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import decontaminate, embedding_dedup, near_dedup, packing, pii, quality, token_files, toxicity, url_filter
+from . import decontaminate, embedding_dedup, html_text, near_dedup, packing, pii, quality, token_files, toxicity, url_filter
 from .tokens import read_tokenizer
 
 
@@ -84,3 +84,10 @@ URL_RULES = {
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the address of each page is wanted."""
     return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length in code points."""
+    pages = table(spark, folder, "pages")
+    out = html_text.extract_main_text(pages, html_text.train_labeller(pages))
+    return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ..session import ship_package
 from ..sources.sinks import checkpointed
@@ -13,7 +14,10 @@ from ..sources.sinks import checkpointed
 __all__ = ["checkpointed", "map_batches"]
 
 
-def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def map_batches(df: DataFrame, task: Task, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package importable in the executors' Python."""
     ship_package(df.sparkSession)
     return df.mapInArrow(task, schema)

@@ -175,3 +175,15 @@ def score_toxicity(docs: DataFrame, model: NearestExamples, id_col: str = "doc_i
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return map_batches(rows, task, "doc_id long, score double, evidence array<long>")
+
+
+def drop_toxic(docs: DataFrame, model: NearestExamples, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose probability of label 1 is ``least`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def task(batches):
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
+            yield batch.filter(pa.array([shared.value.score(t)[0] < least for t in texts], pa.bool_()))
+
+    return map_batches(docs, task, docs.schema)
