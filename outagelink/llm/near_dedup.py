@@ -30,12 +30,12 @@ from .components import connected_components, join_links
 from .storage import checkpointed, map_batches
 from .words import mix, shingle_hashes, word_hashes
 
-HASHES = 48
+HASHES = 96
 ORDERS = 12
-NEIGHBOURS = 8
+NEIGHBOURS = 24
 MIN_PREFIX = 2
 
-_rng = np.random.default_rng(48)
+_rng = np.random.default_rng(96)
 _TIMES = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLUS = _rng.integers(0, 1 << 63, HASHES, dtype=np.uint64)
 
@@ -92,25 +92,29 @@ def _full_sets(size: int):
 
 def _neighbours(ids: np.ndarray, groups: np.ndarray, signs: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
     """Pairs (a, b, hashes in common) of one sorted order whose groups differ and whose
-    signatures and set sizes allow the similarity.  The search goes on to more distant
-    neighbours until a round of them brings no more groups together."""
+    signatures and set sizes allow the similarity.  Beyond the NEIGHBOURS nearest, pairs
+    count only if they bring groups together that nearer ones did not, and the search
+    ends when a round of them finds none."""
     t = percent / 100
-    # A pair at the threshold agrees in fewer hashes in one case of 300,000.
-    least = HASHES * t - 4.5 * (HASHES * t * (1 - t)) ** 0.5
-    found, apart, joined = [], [], 0
+    # A pair at the threshold agrees in fewer hashes in one case of 4,000.
+    least = HASHES * t - 3.5 * (HASHES * t * (1 - t)) ** 0.5
+    found = []
     for first in range(1, len(ids), NEIGHBOURS):
+        apart = [np.zeros((2, 0), np.int64)]
         for step in range(first, min(first + NEIGHBOURS, len(ids))):
-            same = signs[step:] == signs[:-step]
-            at = np.flatnonzero(same[:, :MIN_PREFIX].all(axis=1))
-            alike = same[at].sum(axis=1)
+            at = np.flatnonzero(groups[step:] != groups[:-step])
+            at = at[(signs[at, :MIN_PREFIX] == signs[at + step, :MIN_PREFIX]).all(axis=1)]
+            alike = (signs[at] == signs[at + step]).sum(axis=1)
             low, high = np.minimum(sizes[at], sizes[at + step]), np.maximum(sizes[at], sizes[at + step])
-            good = (alike >= least) & (100 * low >= percent * high) & (groups[at] != groups[at + step])
+            good = (alike >= least) & (100 * low >= percent * high)
             at, alike = at[good], alike[good]
             found.append(np.stack([np.minimum(ids[at], ids[at + step]), np.maximum(ids[at], ids[at + step]), alike]))
             apart.append(np.stack([groups[at], groups[at + step]]))
-        before, joined = joined, len(join_links(*np.concatenate(apart, axis=1))[0])
-        if joined == before:
+        moved, to = join_links(*np.concatenate(apart, axis=1))
+        if not len(moved):
             break
+        place = np.minimum(np.searchsorted(moved, groups), len(moved) - 1)
+        groups = np.where(moved[place] == groups, to[place], groups)
     return list(np.concatenate(found, axis=1)) if found else [np.zeros(0, np.int64)] * 3
 
 
