@@ -39,13 +39,23 @@ PREMISE_FIELDS = (
 )
 
 
+_END = "reply-end"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parsed(body: Column | str) -> Column:
-    """The body as a VARIANT, NULL when it is NULL or not JSON."""
-    return F.try_parse_json(_col(body))
+    """The body as a VARIANT, NULL when it is NULL or not JSON as a whole.
+
+    The parser stops after the first value and would take ``503 Service
+    Unavailable`` for a number.  So the body is read as the first element of an
+    array whose second and last element is a marker."""
+    array = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{_END}"]')))
+    marked = lambda a: (F.try_variant_get(a, "$[1]", "string") == _END) & F.try_variant_get(a, "$[2]", "variant").isNull()
+    whole = F.get(F.filter(F.array(array), marked), F.lit(0))  # parsed once, looked at twice
+    return F.try_variant_get(whole, "$[0]", "variant")
 
 
 def is_json(body: Column | str) -> Column:

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .functions.keys import NULL_AWARE, city_key, null_aware_lookup_key, part_state, strict_lookup_key
-from .functions.replies import premise_items, reply_class, status_items
+from .functions.replies import parsed, premise_items, reply_class, status_items, status_text as text_of_status, with_status_outcome
 from .functions.text import clean_address as clean_address_expr
 from .functions.text import clean_message as clean_message_expr
-from .functions.text import form_encode
 from .operators import accounts as acc
 from .operators.conform import conform, width_problems
 from .operators.matching import ANY, CITY, CITY_ZIP
@@ -32,7 +31,6 @@ from .operators.matching import match_outcomes as label_outcomes
 from .operators.replies import (
     PREMISE,
     STATUS,
-    attempts_per_key,
     current_premises,
     current_status,
     latest_responses,
@@ -43,6 +41,7 @@ from .operators.seeds import build_seeds as make_seeds
 from .operators.seeds import filter_cities as scope_cities
 from .operators.seeds import number_seeds as make_seed_ids
 from .operators.seeds import pending_filter, update_seed_status as set_seed_status, with_prior_status
+from .operators.skew import lookup_join, same_key
 from .operators.summaries import BY_NAME, BY_SIZE, city_counts, order_cities, run_summary as summarize
 from .plans.discovery import city_matches, seed_count
 from .plans.discovery import discover_accounts as discover
@@ -51,6 +50,7 @@ from .plans.refresh import refresh_accounts as refresh
 from .plans.scan import scan_seed_status as scan, seed_answers
 from .schemas import ACCOUNT_COLUMNS, ACCOUNT_WIDTHS, EMPTY_TEXT, ERROR_TEXT, SEED_WIDTHS
 from .session import run_timestamp
+from .sources.fetch import lookup_requests, unanswered
 from .sources.sinks import TableStore, checkpointed, write_accounts, write_seeds
 from .sources.tables import read_addresses as read_address_master
 from .sources.tables import read_table, table_path
@@ -67,6 +67,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address master with strict lookup keys, for reports that need no numbered seeds."""
+    return _t(spark, tables_dir, "addresses").withColumns({"seed_id": F.col("address_id"), "lookup_key": strict_lookup_key()})
+
+
 def _seeds(spark: SparkSession, tables_dir: str, key_mode: str = "strict") -> DataFrame:
     return make_seeds(_t(spark, tables_dir, "addresses"), run_timestamp(spark), key_mode)
 
@@ -266,36 +271,23 @@ def reply_health_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def premise_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One premise search per distinct strict key of the addresses in scope."""
-    a = scope_cities(_t(spark, tables_dir, "addresses"))
-    keys = a.select(strict_lookup_key().alias("lookup_key")).where(F.col("lookup_key").isNotNull()).distinct()
-    return keys.select("lookup_key", F.concat(F.lit(PREMISE_BASE_URL), form_encode("lookup_key")).alias("url"))
+    return lookup_requests(scope_cities(_searches(spark, tables_dir)), "lookup_key", PREMISE_BASE_URL)
 
 
 def status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status lookup per distinct premise id a discovery run keeps."""
-    seeds = _seeds(spark, tables_dir)
-    kept = city_matches(seeds, _t(spark, tables_dir, "premise_responses"))
-    ids = kept.select(F.col("premise_id").alias("lookup_key")).distinct()
-    return ids.select("lookup_key", F.concat(F.lit(STATUS_BASE_URL), form_encode("lookup_key")).alias("url"))
-
-
-def _unanswered(requests: DataFrame, responses: DataFrame, service: str) -> DataFrame:
-    answered = responses.where(usable_reply(service)).select("lookup_key").distinct()
-    open_requests = requests.join(answered, "lookup_key", "left_anti")
-    tries = attempts_per_key(responses)
-    return open_requests.join(tries, "lookup_key", "left").select(
-        "lookup_key", "url", F.coalesce(F.col("tries"), F.lit(0)).cast("bigint").alias("tries")
-    )
+    kept = city_matches(_searches(spark, tables_dir), _t(spark, tables_dir, "premise_responses"))
+    return lookup_requests(kept, "premise_id", STATUS_BASE_URL)
 
 
 def unanswered_premise_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Premise searches still without a usable reply, with the tries stored so far."""
-    return _unanswered(premise_requests(spark, tables_dir), _t(spark, tables_dir, "premise_responses"), PREMISE)
+    return unanswered(premise_requests(spark, tables_dir), _t(spark, tables_dir, "premise_responses"), PREMISE).drop("first_attempt")
 
 
 def unanswered_status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status lookups still without a JSON reply, with the tries stored so far."""
-    return _unanswered(status_requests(spark, tables_dir), _t(spark, tables_dir, "status_responses"), STATUS)
+    return unanswered(status_requests(spark, tables_dir), _t(spark, tables_dir, "status_responses"), STATUS).drop("first_attempt")
 
 
 # ---------------------------------------------------------------------------
@@ -330,7 +322,8 @@ def match_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seed city: candidates and how many matched, matched only the city, or not."""
-    labelled = label_outcomes(_candidates(spark, tables_dir))
+    premises = current_premises(_t(spark, tables_dir, "premise_responses"))
+    labelled = label_outcomes(join_premises(_searches(spark, tables_dir), premises, ANY))
     scoped = labelled.withColumn("_ck", city_key("seed_city")).where(F.col("_ck") != "")
     return scoped.groupBy(F.col("_ck").alias("city")).agg(
         F.count(F.lit(1)).alias("candidates"),
@@ -358,7 +351,7 @@ def unmatched_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     replies = latest_responses(responses, PREMISE).select(
         F.col("lookup_key").alias("_rk"), F.size(premise_items("body")).alias("_items")
     )
-    joined = lonely.join(replies, lonely["lookup_key"] == replies["_rk"], "left")
+    joined = lookup_join(lonely, replies, "lookup_key", "_rk")
     reason = (
         F.when(F.col("_rk").isNull(), F.lit("no_reply"))
         .when(F.col("_items") == 0, F.lit("no_items"))
@@ -382,11 +375,8 @@ def discovery_coverage_by_city(spark: SparkSession, tables_dir: str) -> DataFram
     ).distinct()
     found = join_premises(seeds, current_premises(responses), CITY)
     per_seed = found.groupBy("seed_id").agg(F.count(F.lit(1)).alias("_found"))
-    joined = (
-        seeds.select("seed_id", "lookup_key", city_key("city").alias("city"))
-        .join(answered_keys, F.col("lookup_key") == F.col("_ak"), "left")
-        .join(per_seed, "seed_id", "left")
-    )
+    keyed = seeds.select("seed_id", "lookup_key", city_key("city").alias("city"))
+    joined = lookup_join(keyed, answered_keys, "lookup_key", "_ak").join(per_seed, "seed_id", "left")
     return joined.groupBy("city").agg(
         F.count(F.lit(1)).alias("seeds"),
         F.count("lookup_key").alias("searchable"),
@@ -409,18 +399,17 @@ def number_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_account_rows(rows, seed_count(seeds)).select("account_id", "seed_id", "pos", "premise_id")
 
 
-def _discovery_run(spark, tables_dir, name, key_mode="strict", cities=None, dedupe=False):
+def _discovery_run(spark, tables_dir, name, key_mode="strict", cities=None, dedupe=False, match=CITY):
     run_ts = run_timestamp(spark)
     store = TableStore.for_session(spark, name)
-    # A city-focused run stores the seed table by city, so its reads skip other cities.
-    by_city = cities is not None
-    seeds = write_seeds(store, make_seeds(_t(spark, tables_dir, "addresses"), run_ts, key_mode), by_city=by_city)
+    seeds = write_seeds(store, make_seeds(_t(spark, tables_dir, "addresses"), run_ts, key_mode))
     found = discover(
         seeds,
         _t(spark, tables_dir, "premise_responses"),
         _t(spark, tables_dir, "status_responses"),
         run_ts,
         cities=cities,
+        match=match,
     )
     accounts = write_accounts(store, found)
     if dedupe:
@@ -448,11 +437,20 @@ def discover_accounts_focus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts
 
 
+def discover_accounts_city_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discovery that keeps only premises in the seed's city and ZIP, for address lists with ZIPs to trust."""
+    return _discovery_run(spark, tables_dir, "discover_accounts_city_zip", match=CITY_ZIP)[1]
+
+
+def _stored_accounts(store: TableStore, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account table that an earlier run left in ``store``, else the account cache."""
+    return store.read("accounts") if store.exists("accounts") else _t(spark, tables_dir, "account_cache")
+
+
 def append_discovered_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Discovery for the focus cities appended after the existing account cache."""
+    """Discovery for the focus cities added after the existing accounts, whose files stay as they are."""
     run_ts = run_timestamp(spark)
     store = TableStore.for_session(spark, "append_discovered_accounts")
-    write_accounts(store, _t(spark, tables_dir, "account_cache"))
     seeds = write_seeds(store, make_seeds(_t(spark, tables_dir, "addresses"), run_ts))
     found = discover(
         seeds,
@@ -461,7 +459,11 @@ def append_discovered_accounts(spark: SparkSession, tables_dir: str) -> DataFram
         run_ts,
         cities=_t(spark, tables_dir, "focus_cities"),
     )
-    return write_accounts(store, found, mode="append").select(*ACCOUNT_COLUMNS)
+    if store.exists("accounts"):
+        return write_accounts(store, found, mode="append").select(*ACCOUNT_COLUMNS)
+    cache = _t(spark, tables_dir, "account_cache")
+    added = store.overwrite(acc.shift_account_ids(found, cache), "added_accounts")
+    return cache.select(*ACCOUNT_COLUMNS).union(added.select(*ACCOUNT_COLUMNS))
 
 
 def run_entry_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -499,8 +501,7 @@ def update_account_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _refresh_run(spark, tables_dir, name, **kw):
     store = TableStore.for_session(spark, name)
-    current = store.overwrite(_t(spark, tables_dir, "account_cache"), "accounts")
-    out = refresh(current, _t(spark, tables_dir, "status_responses"), run_timestamp(spark), **kw)
+    out = refresh(_stored_accounts(store, spark, tables_dir), _t(spark, tables_dir, "status_responses"), run_timestamp(spark), **kw)
     return store.overwrite(out, "accounts")
 
 
@@ -516,6 +517,11 @@ def refresh_accounts_focus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _refresh_run(spark, tables_dir, "refresh_accounts_focus", cities=_t(spark, tables_dir, "focus_cities"))
 
 
+def refresh_accounts_focus_no_reset(spark: SparkSession, tables_dir: str, city: str = "Port Calder") -> DataFrame:
+    """Refresh the premises of one city's accounts and leave all others as they are."""
+    return _refresh_run(spark, tables_dir, "refresh_accounts_focus_no_reset", cities=city, reset=False)
+
+
 def refresh_accounts_seed_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh without reset for accounts in the address master's cities, then de-duplicate."""
     return _refresh_run(
@@ -605,6 +611,51 @@ def account_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every JSON status reply, repeats once, with its outcome."""
+    replies = _t(spark, tables_dir, "status_responses").distinct()
+    docs = replies.select("lookup_key", "attempt", "fetched_at", parsed("body").alias("_doc")).where(F.col("_doc").isNotNull())
+    return with_status_outcome(docs, "_doc").select("lookup_key", "attempt", "fetched_at", "_s.kind", "_s.message")
+
+
+def premise_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each premise was told and when: a row per period in which its status text stayed the same."""
+    in_order = Window.partitionBy("lookup_key").orderBy("attempt", "fetched_at")
+    polls = _polls(spark, tables_dir).withColumn("text", text_of_status("kind", "message"))
+    changed = F.coalesce((F.lag("text").over(in_order) != F.col("text")).cast("int"), F.lit(1))
+    periods = polls.withColumn("_new", changed).withColumn("period", F.sum("_new").over(in_order))
+    rows = periods.groupBy("lookup_key", "period").agg(
+        F.first("text").alias("status_text"), F.min_by("fetched_at", F.struct("attempt", "fetched_at")).alias("valid_from"), F.count("*").alias("replies")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("lookup_key").orderBy("period"))
+    return rows.select(F.col("lookup_key").alias("premise_id"), "period", "status_text", "valid_from", following.alias("valid_to"), "replies")
+
+
+def incident_by_city_and_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and day of the incident: cached premises by the kind of status they had at the day's end.
+
+    Each change of a premise's kind adds one to the new kind and takes one from
+    the old, and running sums over the days give the counts."""
+    newest = F.max(F.struct("attempt", "kind"))
+    daily = _polls(spark, tables_dir).groupBy("lookup_key", F.to_date("fetched_at").alias("day")).agg(newest.alias("_newest"))
+    in_order = Window.partitionBy("lookup_key").orderBy("day")
+    states = daily.select("lookup_key", "day", F.max("_newest").over(in_order)["kind"].alias("kind"))
+    moves = states.withColumn("_was", F.lag("kind").over(in_order)).where(~F.col("kind").eqNullSafe(F.col("_was")))
+    cached = _t(spark, tables_dir, "account_cache").where("premise_id IS NOT NULL").select(city_key("city").alias("city"), "premise_id").distinct()
+    kinds = {"ok": "with_message", "empty": "no_update", "error": "retrieval_error"}
+    change = lambda k: F.sum((F.col("kind") == k).cast("long") - F.coalesce((F.col("_was") == k).cast("long"), F.lit(0)))
+    changes = cached.join(moves, same_key((cached["premise_id"], moves["lookup_key"]))).groupBy(F.col("city").alias("_city"), F.col("day").alias("_day")).agg(
+        *[change(k).alias(f"_{name}") for k, name in kinds.items()]
+    )
+    days = sorted(r[0] for r in daily.select("day").distinct().collect())  # one value for each day of the incident
+    every_day = F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>"))
+    grid = cached.groupBy("city").agg(F.count("*").alias("premises")).select("city", "premises", every_day.alias("day"))
+    filled = grid.join(changes, F.col("city").eqNullSafe(F.col("_city")) & (F.col("day") == F.col("_day")), "left")
+    so_far = Window.partitionBy("city").orderBy("day")
+    counts = filled.select("city", "day", "premises", *[F.coalesce(F.sum(f"_{n}").over(so_far), F.lit(0)).alias(n) for n in kinds.values()])
+    return counts.withColumn("not_polled", F.col("premises") - sum((F.col(n) for n in kinds.values()), F.lit(0)))
+
+
 def top_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty current messages reaching the most premises."""
     ok = current_status(_t(spark, tables_dir, "status_responses")).where(F.col("kind") == "ok")
@@ -653,7 +704,7 @@ def _scan_run(spark, tables_dir, name, cities, resume=False, retry_errors=False)
     seeds = make_seeds(_t(spark, tables_dir, "addresses"), run_ts)
     if resume:
         seeds = with_prior_status(seeds, _t(spark, tables_dir, "scan_progress"), F.lit(None).cast("timestamp_ntz"))
-    seeds = write_seeds(store, seeds, by_city=cities is not None)
+    seeds = write_seeds(store, seeds)
     out = scan(
         seeds,
         _t(spark, tables_dir, "premise_responses"),
@@ -663,22 +714,22 @@ def _scan_run(spark, tables_dir, name, cities, resume=False, retry_errors=False)
         resume=resume,
         retry_errors=retry_errors,
     )
-    return store.overwrite(out, "seeds").select(*SCAN_COLUMNS)
+    return seeds, store.overwrite(out, "seeds").select(*SCAN_COLUMNS)
 
 
 def scan_seed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed scan of the focus cities; writes the seed table with the scanned statuses."""
-    return _scan_run(spark, tables_dir, "scan_seed_status", _t(spark, tables_dir, "focus_cities"))
+    return _scan_run(spark, tables_dir, "scan_seed_status", _t(spark, tables_dir, "focus_cities"))[1]
 
 
 def scan_seed_status_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seed scan of every usable city of the seed table."""
-    return _scan_run(spark, tables_dir, "scan_seed_status_all_cities", None)
+    return _scan_run(spark, tables_dir, "scan_seed_status_all_cities", None)[1]
 
 
 def resume_seed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume a stopped scan of the focus cities from its saved statuses."""
-    return _scan_run(spark, tables_dir, "resume_seed_scan", _t(spark, tables_dir, "focus_cities"), resume=True)
+    return _scan_run(spark, tables_dir, "resume_seed_scan", _t(spark, tables_dir, "focus_cities"), resume=True)[1]
 
 
 def resume_seed_scan_retry_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -686,6 +737,16 @@ def resume_seed_scan_retry_errors(spark: SparkSession, tables_dir: str) -> DataF
     return _scan_run(
         spark, tables_dir, "resume_seed_scan_retry_errors", _t(spark, tables_dir, "focus_cities"),
         resume=True, retry_errors=True,
+    )[1]
+
+
+def seed_scan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeds whose status a resumed scan of the focus cities changed, with both statuses and the time."""
+    focus = _t(spark, tables_dir, "focus_cities")
+    before, after = _scan_run(spark, tables_dir, "seed_scan_changes", focus, resume=True)
+    old = before.select("seed_id", F.col("status").alias("old_status"))
+    return after.join(old, "seed_id").where(~F.col("old_status").eqNullSafe(F.col("status"))).select(
+        "seed_id", "address_id", "old_status", F.col("status").alias("new_status"), "changed_at"
     )
 
 

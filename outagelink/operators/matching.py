@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .skew import same_key
+
 CANDIDATE_COLUMNS = (
     "seed_id",
     "seed_city",
@@ -50,15 +52,16 @@ def lookup_premises(
     and a city equal to the seed's ignoring case; 'city_zip' also needs the ZIP
     to be exactly the seed's.  ``extra`` seed columns are carried along."""
     s = _seed_side(seeds, extra)
-    cond = [s["_seed_key"] == premises["lookup_key"]]
     if match in (CITY, CITY_ZIP):
         premises = premises.where(F.col("premise_id").isNotNull())
-        cond.append(F.upper(s["seed_city"]) == F.upper(premises["city"]))
+    keys = [(s["_seed_key"], premises["lookup_key"])]
+    if match in (CITY, CITY_ZIP):
+        keys.append((F.upper(s["seed_city"]), F.upper(premises["city"])))
         if match == CITY_ZIP:
-            cond.append(s["seed_zip"] == premises["zip_code"])
+            keys.append((s["seed_zip"], premises["zip_code"]))
     elif match != ANY:
         raise ValueError(f"unknown match {match!r}")
-    joined = s.join(premises, cond, "inner")
+    joined = s.join(premises, same_key(*keys), "inner")
     return joined.select(*CANDIDATE_COLUMNS, *extra)
 
 

@@ -32,28 +32,7 @@ _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    """Partitions for numbering: one per advisory partition size of the input
-    (Catalyst's size estimate), at most ``spark.sql.shuffle.partitions``."""
-    if num_partitions:
-        return num_partitions
-    conf = df.sparkSession.conf
-    cap = int(conf.get("spark.sql.shuffle.partitions", "200"))
-    target = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    try:
-        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = estimate if isinstance(estimate, int) else int(estimate.toString())
-    except Exception:
-        return cap
-    return max(1, min(cap, -(-size // max(target, 1))))
-
-
-def _bytes(text: str) -> int:
-    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = text.strip().lower().rstrip("b") or "0"
-    if t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
+KEYS_A_BUCKET = 50_000
 
 
 def number_rows(
@@ -68,11 +47,10 @@ def number_rows(
     the input is partitioned; rows equal on every sort key are numbered in an
     arbitrary but adjacent order."""
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = _partitions(df, num_partitions)
     salted = df.withColumn("_salt", F.monotonically_increasing_id())
     sort_keys = keys + [F.col("_salt")]
     placed = (
-        salted.repartitionByRange(n, *sort_keys)
+        (salted.repartitionByRange(num_partitions, *sort_keys) if num_partitions else salted.repartitionByRange(*sort_keys))
         .sortWithinPartitions(*sort_keys)
         .withColumn("_place", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_place"), _LOW_BITS))
@@ -80,20 +58,21 @@ def number_rows(
         .drop("_salt", "_place")
     )
     placed = checkpointed(placed)
-    counts = _counts_by(placed, "_part", n)
+    counts = _counts_by(placed, "_part")
     out = placed.withColumn(
         id_col, (F.lit(start) + _lookup(_prefix_sums(counts), "_part") + F.col("_idx")).cast("bigint")
     )
     return out.drop("_part", "_idx")
 
 
-def _counts_by(df: DataFrame, part: str, n: int, first: str | None = None) -> list:
-    """Rows (and the smallest ``first`` value) of each of the ``n`` partitions
-    0..n-1, read with one small aggregation."""
+def _counts_by(df: DataFrame, part: str, first: str | None = None) -> list:
+    """Rows (and the smallest ``first`` value) of each partition from 0 to the last
+    one with rows, read with one small aggregation."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     if first:
         aggs.append(F.min(first).alias("_first"))
     got = {r[part]: r for r in df.groupBy(part).agg(*aggs).collect()}
+    n = max(got, default=0) + 1
     if first:
         return [(got[i]["_n"], got[i]["_first"]) if i in got else (0, 0) for i in range(n)]
     return [got[i]["_n"] if i in got else 0 for i in range(n)]
@@ -126,19 +105,19 @@ def number_rows_by_dense_key(
     output of joins -- is computed once.  A bucket lives in one shuffle
     partition, sorted, so a row's place in its bucket is its place in the
     partition minus the bucket's first place there."""
-    n = _partitions(df, num_partitions)
+    n = num_partitions or max(int(key_count), 1) // KEYS_A_BUCKET + 1
     span = max(int(key_count), 1)
     bucket = F.least(
         F.greatest(F.floor((F.col(dense_key) - 1) * F.lit(n) / F.lit(span)), F.lit(0)), F.lit(n - 1)
     ).cast("int")
     placed = (
         df.withColumn("_bucket", bucket)
-        .repartition(n, "_bucket")
+        .repartitionById(n, F.col("_bucket"))
         .sortWithinPartitions("_bucket", dense_key, *then_by)
         .withColumn("_place", F.monotonically_increasing_id())
     )
     placed = checkpointed(placed)
-    stats = _counts_by(placed, "_bucket", n, first="_place")
+    stats = _counts_by(placed, "_bucket", first="_place")
     offsets = _prefix_sums([c for c, _ in stats])
     firsts = [f for _, f in stats]
     out = placed.withColumn(

@@ -13,10 +13,6 @@ from .numbering import number_rows
 
 CITY_KEY = "city_key"
 
-# Largest focus list turned into a literal filter on a stored city key, which
-# lets the scan skip other cities' folders; longer lists are joined instead.
-MAX_LISTED_CITIES = 10_000
-
 
 def seed_order() -> list[Column]:
     """Display-address order: upper(full_address), then every column in table
@@ -61,7 +57,8 @@ def filter_cities(
 ) -> DataFrame:
     """Rows a run processes.  Without a focus: rows whose city key is neither
     NULL nor blank.  With a focus (one city, a list, or a table with a ``city``
-    column): rows whose city key equals one of the focus city keys.
+    column): rows whose city key equals one of the focus city keys.  A list makes a
+    filter and a table makes a join, whatever their length.
 
     A stored ``city_key`` column (a seed table written by city) is used as it
     is, so the filter reaches the table's city folders."""
@@ -74,10 +71,6 @@ def filter_cities(
         keys = sorted({c.rstrip(" ").upper() for c in cities if c is not None and c.rstrip(" ")})
         return df.where(k.isin(keys))
     fk = focus_keys(cities)
-    if CITY_KEY in df.columns and city_col == "city":
-        listed = [r[0] for r in fk.limit(MAX_LISTED_CITIES + 1).collect()]
-        if len(listed) <= MAX_LISTED_CITIES:
-            return df.where(k.isin(listed))
     return df.join(fk, k == F.col("_focus_key"), "left_semi")
 
 

@@ -27,10 +27,10 @@ from ..operators.skew import lookup_join
 from ..schemas import ACCOUNT_COLUMNS, ERROR_TEXT, ntz
 
 
-def city_matches(seeds: DataFrame, premise_responses: DataFrame, cities=None) -> DataFrame:
-    """Premises each in-scope seed's search found in the seed's own city."""
+def city_matches(seeds: DataFrame, premise_responses: DataFrame, cities=None, match: str = CITY) -> DataFrame:
+    """Premises each in-scope seed's search found in the seed's own city (and ZIP, with ``match`` 'city_zip')."""
     scope = filter_cities(seeds, cities)
-    return lookup_premises(scope, current_premises(premise_responses), match=CITY)
+    return lookup_premises(scope, current_premises(premise_responses), match=match)
 
 
 def with_status_text(
@@ -83,9 +83,10 @@ def discover_accounts(
     cities=None,
     dedupe: bool = False,
     start: int = 1,
+    match: str = CITY,
 ) -> DataFrame:
     """The account table a discovery run writes, from a built seed table."""
-    rows = with_status_text(city_matches(seeds, premise_responses, cities), status_responses)
+    rows = with_status_text(city_matches(seeds, premise_responses, cities, match), status_responses)
     accounts = to_accounts(number_accounts(rows, seed_count(seeds), start), run_ts)
     if dedupe:
         accounts = dedupe_accounts(accounts)

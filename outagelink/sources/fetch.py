@@ -35,12 +35,16 @@ def lookup_requests(df: DataFrame, key_col: str, base_url: str) -> DataFrame:
     return keys.select("lookup_key", F.concat(F.lit(base_url), form_encode("lookup_key")).alias("url"))
 
 
+def _no_json(word: str):
+    raise ValueError(f"{word} is not JSON")
+
+
 def premise_answer(body: str | None) -> bool:
     """A premise reply answers the request when body.Items is a JSON array."""
     if body is None:
         return False
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=_no_json)
     except ValueError:
         return False
     inner = doc.get("body") if isinstance(doc, dict) else None
@@ -52,7 +56,7 @@ def status_answer(body: str | None) -> bool:
     if body is None:
         return False
     try:
-        json.loads(body)
+        json.loads(body, parse_constant=_no_json)
     except ValueError:
         return False
     return True

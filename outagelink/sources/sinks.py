@@ -36,14 +36,13 @@ class TableStore:
 
     @classmethod
     def for_session(cls, spark: SparkSession, run_name: str | None = None) -> "TableStore":
-        """A store under ``outagelink.warehouse``, else under the checkpoint folder.
+        """The tables under ``outagelink.warehouse``, which later runs find again.
 
-        ``run_name`` gives a run its own sub-folder, so runs never share tables."""
+        Without that setting, a store of its own for this run under the checkpoint
+        folder, named after ``run_name``."""
         root = spark.conf.get("outagelink.warehouse", None)
         if not root:
-            root = f"{ensure_checkpoint_dir(spark)}/tables"
-        if run_name:
-            root = f"{root.rstrip('/')}/{run_name}-{uuid.uuid4().hex[:12]}"
+            root = f"{ensure_checkpoint_dir(spark)}/tables/{run_name or 'run'}-{uuid.uuid4().hex[:12]}"
         return cls(spark, root)
 
     # -- file system helpers (driver-side metadata only) --------------------
@@ -113,21 +112,17 @@ class TableStore:
         return self.spark.read.parquet(where)
 
 
-def write_seeds(store: TableStore, seeds: DataFrame, by_city: bool = False, spread: int = 16) -> DataFrame:
+def write_seeds(store: TableStore, seeds: DataFrame, by_city: bool = False) -> DataFrame:
     """Replace the seed table with ``seeds`` (a new version); returns it as read back.
 
-    With ``by_city`` the table gains a ``city_key`` column and one folder per
-    city key, so city-focused runs read only their cities' files.  Rows are
-    shuffled by (city key, a hash of the seed id modulo ``spread``) first, so
-    each city is written by up to ``spread`` tasks -- a city holding a third of
-    the rows is not written by one task -- and each task writes few folders."""
+    With ``by_city`` the table gains a ``city_key`` column and one folder per city
+    key, so later runs over a few cities read only their files.  Spark sizes the
+    writing tasks by what each city holds, and a large city gets several."""
     if not by_city:
         return store.overwrite(seeds, "seeds")
     from ..functions.keys import city_key
 
-    keyed = seeds.withColumn("city_key", city_key("city"))
-    salt = F.pmod(F.xxhash64("seed_id"), F.lit(spread))
-    return store.overwrite(keyed.repartition("city_key", salt), "seeds", partition_by="city_key")
+    return store.overwrite(seeds.withColumn("city_key", city_key("city")).hint("rebalance", "city_key"), "seeds", partition_by="city_key")
 
 
 def write_accounts(store: TableStore, accounts: DataFrame, mode: str = "overwrite") -> DataFrame:

@@ -50,6 +50,8 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the known input tables from a folder of Parquet tables."""
+    if name.endswith("_responses"):  # a reply that repeats a field is still JSON
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_parquet_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
 
 

@@ -19,7 +19,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoint"))
-        .config("outagelink.warehouse", os.path.join(scratch, "tables"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

@@ -13,6 +13,8 @@ from outagelink.__main__ import available
 GLOBAL_AGGREGATES = {"run_summary", "run_entry_rebuild", "run_entry_refresh"}
 # Ranks the twenty rows left after the top-k limit.
 RANKED_TOP_K = {"top_status_messages"}
+# Sequences in time: windows over one premise's polls and over one city's days.
+SEQUENCES = {"premise_status_history", "incident_by_city_and_day"}
 NEVER = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 JOBS = sorted(n for n, f in available().items() if f.__module__ == jobs.__name__)
@@ -30,7 +32,7 @@ def test_job_plan(spark, data_dir, name):
         assert bad not in plan, (name, bad)
     if name not in GLOBAL_AGGREGATES:
         assert "SinglePartition" not in plan, name
-    if name not in RANKED_TOP_K:
+    if name not in RANKED_TOP_K | SEQUENCES:
         assert "Window [" not in plan or "WindowGroupLimit" in plan, name
 
 
@@ -50,8 +52,7 @@ def test_discovery_plan_before_numbering(spark, data_dir):
         assert bad not in plan, bad
     rows.collect()
     final = _plan(rows).split("== Initial Plan ==")[0]
-    # Each reply table is parsed once, although the rows feed both the hot-key
-    # count and the status join: the shared stages are reused.
+    # Each reply table is parsed once.
     assert final.count("parseJson") == 2
 
 

@@ -76,3 +76,17 @@ def test_parse_premises_keeps_order_and_missing_fields(spark):
     got = [(r["pos"], r["premise_id"], r["city"], r["address"], r["zip_code"])
            for r in parse_premises(latest_responses(df, "premise")).orderBy("pos").collect()]
     assert got == [(0, "1", "B", None, None), (1, None, "A", None, None), (2, None, None, "5 Elm", "94501-1234")]
+
+
+def test_only_whole_json_bodies_are_replies(spark):
+    from outagelink.functions.replies import is_json
+    from outagelink.sources.fetch import status_answer
+    from pyspark.sql import functions as F
+
+    # Invented service answers, most of them broken on purpose.
+    bodies = {"503 Service Unavailable": False, '{"Items":[]}<html>busy</html>': False, '{"Items":[]} x': False, "": False, "1,2": False,
+              '1,"reply-end"': False, "NaN": False, '{"Items":[],"Items":[{"message":"m"}]}': True, "null": True, "[1]": True, ' {"a":1}\n': True, "503": True}
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r[0]: r[1] for r in df.select("body", is_json(F.col("body"))).collect()} == bodies
+    assert {b: status_answer(b) for b in bodies} == bodies
