@@ -28,6 +28,7 @@ from .tokens import encoder
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_IDS = 2048
 DICTIONARY_BYTES = 64 << 10
+LEVEL = 3
 DOCUMENTS_A_TASK = 20_000
 SEGMENT_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).min
@@ -66,7 +67,10 @@ def train_dictionary(rows: DataFrame, ids) -> bytes:
 
 def _compress(ids, bounds: list[int], dictionary: bytes):
     def task(batches):
-        pack = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        if shared:
+            shared.precompute_compress(level=LEVEL)  # else every document would digest it again
+        pack = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
         for batch in batches:
             doc_id = batch.column(0).to_numpy()
             frames, n = [], []

@@ -21,6 +21,7 @@ from itertools import islice
 _WS = "\t-\r \x85\xa0  -     　"
 _WITH_SPACE = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]")
 _WORDS = re.compile(f"[^{_WS}]+")
+_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for str.split alone
 _MOST_WORDS = 500_000
 _TEXTS_AT_ONCE = 200
 
@@ -79,7 +80,7 @@ class Encoder:
             if self._cut is None:
                 yield from self._ids(some)
                 continue
-            words = [self._cut.findall(t) for t in some]
+            words = [t.split() if self._cut is _WORDS and not _SEPARATORS.search(t) else self._cut.findall(t) for t in some]
             self._learn(words)
             for w in words:
                 yield b"".join(map(self._seen.__getitem__, w))
