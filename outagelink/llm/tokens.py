@@ -22,6 +22,8 @@ _WS = "\t-\r \x85\xa0  -     　"
 _WITH_SPACE = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]")
 _WORDS = re.compile(f"[^{_WS}]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for str.split alone
+# A stop after a letter is a piece of its own where white space is dropped, so the word before it need not be learnt twice.
+_STOPS = re.compile(f"(?<=[a-zA-ZÀ-ÖØ-öø-ÿ])([.,])(?=[{_WS}]|$)")
 _MOST_WORDS = 500_000
 _TEXTS_AT_ONCE = 200
 
@@ -80,6 +82,8 @@ class Encoder:
             if self._cut is None:
                 yield from self._ids(some)
                 continue
+            if self._cut is _WORDS:
+                some = [_STOPS.sub(r" \1", t) for t in some]
             words = [t.split() if self._cut is _WORDS and not _SEPARATORS.search(t) else self._cut.findall(t) for t in some]
             self._learn(words)
             for w in words:
