@@ -2,6 +2,7 @@
 
     python -m outagelink discover_accounts /data/tables --warehouse /shared/outagelink
     python -m outagelink refresh_accounts /data/tables --run-ts 2026-09-10T00:00:00
+    python -m outagelink discover_accounts /data/tables --city Alamo --city Danville --key-mode null_aware --dedupe
     python -m outagelink --list
 
 The job's result is written as Parquet to ``--output`` when given, otherwise
@@ -12,13 +13,17 @@ accounts) are written under ``--warehouse`` (default: the checkpoint folder).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
 from . import jobs
+from .functions.keys import NULL_AWARE, STRICT
+from .operators.matching import ANY, CITY, CITY_ZIP
 from .session import build_session
 from .streaming import jobs as stream_jobs
 
-_SKIP = {"read_table", "table_path", "run_timestamp", "order_top"}
+_SKIP = {"Cities", "read_table", "table_path", "run_timestamp", "order_top"}
 
 
 def available() -> dict:
@@ -43,9 +48,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--warehouse", default=None, help="folder for the tables jobs write")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for lineage cuts")
-    parser.add_argument("--run-ts", default=None, help="as-of time of the run (ISO format)")
+    parser.add_argument("--run-ts", default=None, help="as-of time of the run (ISO format; default: now)")
     parser.add_argument("--output", default=None, help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    choices = parser.add_argument_group("choices of single jobs")
+    choices.add_argument("--city", dest="cities", action="append", help="limit the run to this city (may be repeated)")
+    choices.add_argument("--key-mode", choices=[STRICT, NULL_AWARE], help="how lookup keys treat missing street parts")
+    choices.add_argument("--match", choices=[ANY, CITY, CITY_ZIP], help="what a premise must share with its address")
+    choices.add_argument("--dedupe", action="store_const", const=True, help="keep one account for each premise")
+    choices.add_argument("--no-reset", dest="reset", action="store_const", const=False, help="leave other statuses as they are")
+    choices.add_argument("--url", help="address of the service that requests go to, up to the key")
     args = parser.parse_args(argv)
 
     known = available()
@@ -57,15 +69,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in known or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
 
-    conf = {}
+    chosen = {k: v for k in ("cities", "key_mode", "match", "dedupe", "reset", "url") if (v := getattr(args, k)) is not None}
+    if unknown := chosen.keys() - inspect.signature(known[args.job]).parameters.keys():
+        parser.error(f"{args.job} has no choice of {', '.join(sorted(unknown))}")
+
+    conf = {"outagelink.run_ts": args.run_ts or dt.datetime.now().isoformat(timespec="seconds")}
     if args.warehouse:
         conf["outagelink.warehouse"] = args.warehouse
     if args.checkpoint_dir:
         conf["spark.checkpoint.dir"] = args.checkpoint_dir
-    if args.run_ts:
-        conf["outagelink.run_ts"] = args.run_ts
     spark = build_session(args.master, **conf)
-    result = known[args.job](spark, args.tables)
+    result = known[args.job](spark, args.tables, **chosen)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
         print(f"wrote {args.output}")

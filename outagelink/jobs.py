@@ -18,7 +18,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .functions.keys import NULL_AWARE, city_key, null_aware_lookup_key, part_state, strict_lookup_key
+from .functions.keys import NULL_AWARE, STRICT, city_key, null_aware_lookup_key, part_state, strict_lookup_key
 from .functions.replies import parsed, premise_items, reply_class, status_items, status_text as text_of_status, with_status_outcome
 from .functions.text import clean_address as clean_address_expr
 from .functions.text import clean_message as clean_message_expr
@@ -60,6 +60,8 @@ log = logging.getLogger(__name__)
 PREMISE_BASE_URL = "https://premise.example/search?address="
 STATUS_BASE_URL = "https://status.example/premise/"
 
+Cities = str | list[str] | None
+
 SCAN_COLUMNS = ("seed_id", "address_id", "lookup_key", "status", "changed_at")
 
 
@@ -269,15 +271,15 @@ def reply_health_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def premise_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def premise_requests(spark: SparkSession, tables_dir: str, cities: Cities = None, url: str = PREMISE_BASE_URL) -> DataFrame:
     """One premise search per distinct strict key of the addresses in scope."""
-    return lookup_requests(scope_cities(_searches(spark, tables_dir)), "lookup_key", PREMISE_BASE_URL)
+    return lookup_requests(scope_cities(_searches(spark, tables_dir), cities), "lookup_key", url)
 
 
-def status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def status_requests(spark: SparkSession, tables_dir: str, url: str = STATUS_BASE_URL) -> DataFrame:
     """One status lookup per distinct premise id a discovery run keeps."""
     kept = city_matches(_searches(spark, tables_dir), _t(spark, tables_dir, "premise_responses"))
-    return lookup_requests(kept, "premise_id", STATUS_BASE_URL)
+    return lookup_requests(kept, "premise_id", url)
 
 
 def unanswered_premise_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,9 +419,11 @@ def _discovery_run(spark, tables_dir, name, key_mode="strict", cities=None, dedu
     return store, accounts
 
 
-def discover_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Discovery over every usable city with strict keys; writes seeds and accounts."""
-    _, accounts = _discovery_run(spark, tables_dir, "discover_accounts")
+def discover_accounts(
+    spark: SparkSession, tables_dir: str, cities: Cities = None, key_mode: str = STRICT, dedupe: bool = False, match: str = CITY
+) -> DataFrame:
+    """Discovery over every usable city, or over ``cities``; writes seeds and accounts."""
+    _, accounts = _discovery_run(spark, tables_dir, "discover_accounts", key_mode, cities, dedupe, match)
     _report("discover_accounts", accounts)
     return accounts
 
@@ -505,9 +509,11 @@ def _refresh_run(spark, tables_dir, name, **kw):
     return store.overwrite(out, "accounts")
 
 
-def refresh_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reset every status, then refresh the accounts of every usable city."""
-    accounts = _refresh_run(spark, tables_dir, "refresh_accounts")
+def refresh_accounts(
+    spark: SparkSession, tables_dir: str, cities: Cities = None, reset: bool = True, dedupe: bool = False
+) -> DataFrame:
+    """Reset every status, then refresh the accounts of every usable city, or of ``cities``."""
+    accounts = _refresh_run(spark, tables_dir, "refresh_accounts", cities=cities, reset=reset, dedupe=dedupe)
     _report("refresh_accounts", accounts)
     return accounts
 
@@ -717,9 +723,9 @@ def _scan_run(spark, tables_dir, name, cities, resume=False, retry_errors=False)
     return seeds, store.overwrite(out, "seeds").select(*SCAN_COLUMNS)
 
 
-def scan_seed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seed scan of the focus cities; writes the seed table with the scanned statuses."""
-    return _scan_run(spark, tables_dir, "scan_seed_status", _t(spark, tables_dir, "focus_cities"))[1]
+def scan_seed_status(spark: SparkSession, tables_dir: str, cities: Cities = None) -> DataFrame:
+    """Seed scan of ``cities``, else of the focus cities; writes the seed table with the scanned statuses."""
+    return _scan_run(spark, tables_dir, "scan_seed_status", cities or _t(spark, tables_dir, "focus_cities"))[1]
 
 
 def scan_seed_status_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:

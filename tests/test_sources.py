@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import RUN_TS, address, addresses_df
 from outagelink.sources.sinks import TableStore
 from outagelink.sources.tables import SchemaMismatch, read_addresses, read_table, table_path
 
@@ -26,6 +27,20 @@ def test_read_fails_on_missing_or_retyped_column(spark, scratch_dir):
         read_table(spark, scratch_dir, "status_responses")
 
 
+@pytest.mark.parametrize("lacking", ["city", "address_id", "latitude"])
+@pytest.mark.parametrize("whole_first", [True, False])
+def test_one_file_without_a_column_fails_the_read(spark, scratch_dir, lacking, whole_first):
+    whole = addresses_df(spark, [address(1), address(2, city=None)]).coalesce(1)
+    folder = os.path.join(scratch_dir, "addresses.parquet")
+    for part in [whole, whole.drop(lacking)] if whole_first else [whole.drop(lacking), whole]:
+        part.write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match=f"missing column {lacking}"):
+        read_addresses(spark, folder)
+    good = os.path.join(scratch_dir, "good.parquet")
+    whole.write.parquet(good), whole.write.mode("append").parquet(good)
+    assert read_addresses(spark, good).count() == 4
+
+
 def test_table_store_versions_and_append(spark, scratch_dir):
     store = TableStore(spark, os.path.join(scratch_dir, "store"))
     first = store.overwrite(spark.range(3).withColumnRenamed("id", "account_id"), "accounts")
@@ -60,7 +75,6 @@ def test_conform_splits_every_row(spark, scratch_dir):
     from outagelink.operators.conform import conform
     from outagelink.schemas import SEED_WIDTHS
 
-    from helpers import address, addresses_df
 
     # Made-up rows: one too long, one with a wide state, one that fits.
     rows = [address(1, full="x" * 255), address(2), address(3, name="Oak" + " " * 60)]
@@ -79,7 +93,6 @@ def test_seed_table_by_city_round_trip_and_pruning(spark, scratch_dir):
     from outagelink.schemas import SEED_COLUMNS
     from outagelink.sources.sinks import write_seeds
 
-    from helpers import RUN_TS, address, addresses_df
 
     # Made-up addresses: a numeric-looking city, a blank one, a NULL one and accented text.
     rows = [address(1, city="Alamo"), address(2, city="alamo "), address(3, city="123"), address(4, city=""),
