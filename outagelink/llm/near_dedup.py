@@ -13,6 +13,12 @@ the likeliest pairs that hold each region's candidates together.  With the group
 that these give, the second search takes every candidate between classes that
 are still apart, as no other can change the result.  So a group of any size
 costs a few pairs for each member.
+
+Where more rows agree in the beginning of an order than this search looks at,
+such as thousands of edited copies of one text, the region is compared in full.
+Its rows first meet the text with the most links there.  Rows of groups that are
+then still apart are compared on their full sets, all with all, in blocks spread
+over the tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +31,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.skew import lookup_join
+from ..operators.skew import lookup_join, same_key
+from ..session import ship_package
 from .components import connected_components, join_links
 from .storage import checkpointed, map_batches
 from .words import mix, shingle_hashes, word_hashes
@@ -34,6 +41,10 @@ HASHES = 96
 ORDERS = 12
 NEIGHBOURS = 24
 MIN_PREFIX = 2
+# Unrelated texts seldom agree in so many hashes, and similar ones do in one order at least.
+REGION_PREFIX = 3
+BLOCK = 256
+_COLUMNS = 4096
 
 _rng = np.random.default_rng(96)
 _TIMES = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -167,13 +178,16 @@ def _search(percent: int, spanning: bool, inner: bool):
     return task
 
 
+def _in_orders(classes: DataFrame) -> DataFrame:
+    return classes.select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "id", "group", "n", "sign")
+
+
 def _candidates(classes: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """(a, b, first): candidate pairs of ``classes`` (id, group, n, sign) from all sorted orders;
     ``first`` marks those from two orders that have no part of the signature in common."""
     step = HASHES // ORDERS
     turned = F.expr(f"concat(substring(sign, turn * {step} + 1), substring(sign, 1, turn * {step}))")
-    orders = classes.select(F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("turn"), "id", "group", "n", "sign")
-    rows = orders.withColumn("sign", turned).repartitionByRange("turn", "sign", "id").sortWithinPartitions("turn", "sign", "id")
+    rows = _in_orders(classes).withColumn("sign", turned).repartitionByRange("turn", "sign", "id").sortWithinPartitions("turn", "sign", "id")
     found = checkpointed(map_batches(rows, _search(percent, spanning, inner=True), _FOUND))
     ends = found.where("b IS NULL").select("turn", F.col("a").alias("id"), "group", "n", "sign")
     ends = ends.repartition(ORDERS, "turn").sortWithinPartitions("turn", "sign", "id")
@@ -209,6 +223,98 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         spark.conf.set(rows, usual)
 
 
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the group of each id."""
+    return rows.join(groups, same_key((rows["id"], groups["node"])), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component")
+
+
+def _unsettled(rows: DataFrame) -> DataFrame:
+    """The rows (region, id, group, n) of regions that hold several groups and more rows than the search looks at."""
+    regions = rows.groupBy("region").agg(F.count("*").alias("rows"), F.min("group").alias("low"), F.max("group").alias("high"))
+    open_ones = regions.where((F.col("rows") > NEIGHBOURS + 1) & (F.col("low") < F.col("high"))).select(F.col("region").alias("_region"))
+    return checkpointed(rows.join(open_ones, same_key((F.col("region"), F.col("_region"))), "left_semi"))
+
+
+def _with_centres(rows: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each row with the text of its region that has the most links, if they are in different groups."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("_id")).groupBy("_id").agg(F.count("*").alias("links"))
+    linked = rows.join(ends, same_key((F.col("id"), F.col("_id"))))
+    centres = linked.groupBy("region").agg(F.max(F.struct("links", "id", "group", "n")).alias("centre")).withColumnRenamed("region", "_region")
+    both = rows.join(centres, same_key((F.col("region"), F.col("_region")))).where("group != centre.group")
+    size = 100 * F.least("n", "centre.n") >= percent * F.greatest("n", "centre.n")
+    return both.where(size).select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+
+
+def _in_common(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each set of ``one`` shares with each of ``two``."""
+    sides = [(np.repeat(np.arange(len(x)), [len(s) for s in x]), np.concatenate(x)) for x in (one, two)]
+    shared = np.intersect1d(sides[0][1], sides[1][1])
+    total = np.zeros((len(one), len(two)), np.int64)
+    for i in range(0, len(shared), _COLUMNS):
+        part, held = shared[i : i + _COLUMNS], []
+        for (row, value), n in zip(sides, total.shape):
+            at = np.minimum(np.searchsorted(part, value), len(part) - 1)
+            good = part[at] == value
+            held.append(np.zeros((n, len(part)), np.float32))
+            held[-1][row[good], at[good]] = 1
+        total += (held[0] @ held[1].T).astype(np.int64)
+    return total
+
+
+def _compare_blocks(percent: int):
+    """Links between the groups of two blocks of rows (block, id, group, shingles), joined as far as they go."""
+
+    def task(table: pa.Table) -> pa.Table:
+        block, ids, groups = (table.column(k).to_numpy() for k in ("block", "id", "group"))
+        sets = [unpacked(s) for s in table.column("shingles").to_pylist()]
+        x, y = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        common = _in_common([sets[i] for i in x], [sets[i] for i in y])
+        n = np.array([len(s) for s in sets])
+        alike = 100 * common >= percent * (n[x][:, None] + n[y] - common)
+        i, j = np.nonzero(alike & (groups[x][:, None] != groups[y]))
+        a, b = join_links(ids[x[i]], ids[y[j]])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return task
+
+
+def _between_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between all groups of each region.  The rows of a region's largest group are
+    not compared with each other."""
+    parts = rows.groupBy("region", "group").agg(F.count("*").alias("rows"))
+    regions = parts.groupBy(F.col("region").alias("_region")).agg(F.max(F.struct("rows", "group")).alias("main"), F.sum("rows").alias("rows"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    regions = regions.select("_region", F.col("main.group").alias("main"), blocks(F.col("rows") - F.col("main.rows")).alias("others"), blocks(F.col("main.rows")).alias("mains"))
+    placed = rows.join(regions, same_key((F.col("region"), F.col("_region"))))
+    is_main, spread = F.col("group") == F.col("main"), F.xxhash64("id")
+    block = F.when(is_main, F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others")).cast("int")
+    last = F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    met = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    met = met.select("region", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "block", "id", "group")
+    full = sets.select(F.col("id").alias("_id"), "shingles")
+    both = met.join(full, same_key((F.col("id"), F.col("_id")))).drop("_id")
+    ship_package(rows.sparkSession)
+    return checkpointed(both.groupBy("region", "p", "q").applyInArrow(_compare_blocks(percent), "a long, b long"))
+
+
+def _crowded(texts: DataFrame, classes: DataFrame, links: DataFrame, groups: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``groups`` after the comparison of all regions that the search for neighbours leaves open."""
+    step = HASHES // ORDERS
+    region = F.expr(f"concat(cast(cast(turn AS string) AS binary), substring(sign, turn * {step} + 1, {REGION_PREFIX}))")
+    rows = _unsettled(_in_orders(_grouped(classes, groups)).select(region.alias("region"), "id", "group", "n"))
+    if rows.isEmpty():
+        return groups
+    wanted = rows.select("id").distinct()
+    sets = checkpointed(map_batches(texts.join(wanted, "id", "left_semi"), _full_sets(shingle), "id long, shingles binary").where("shingles IS NOT NULL"))
+    near = _confirmed(_with_centres(rows, links, percent), sets, percent)
+    if not near.isEmpty():
+        links = links.union(near)
+        groups = connected_components(links)
+        rows = _unsettled(_grouped(rows.drop("group"), groups))
+    more = _between_groups(rows, sets, percent)
+    return groups if more.isEmpty() else connected_components(links.union(more))
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -234,9 +340,9 @@ def near_duplicates(
     sets = checkpointed(full.where("shingles IS NOT NULL").join(wanted, "id"))
     links = _confirmed(pairs.where("first"), sets, percent)
     groups = connected_components(links)
-    grouped = classes.join(groups, classes["id"] == groups["node"], "left").withColumn("group", F.coalesce("component", "id"))
-    rest = _candidates(grouped, percent, spanning=False)
-    groups = connected_components(links.union(_confirmed(rest, sets, percent)))
+    rest = _candidates(_grouped(classes, groups), percent, spanning=False)
+    links = links.union(_confirmed(rest, sets, percent))
+    groups = _crowded(texts, classes, links, connected_components(links), shingle, percent)
     named = classes.join(groups, classes["id"] == groups["node"], "left").select(
         F.col("mark").alias("_mark"), F.coalesce("component", "id").alias("component_id")
     )

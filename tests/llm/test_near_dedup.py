@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from outagelink.llm import near_dedup
 from outagelink.llm.components import connected_components
 from outagelink.llm.near_dedup import near_duplicates
 from outagelink.llm.words import shingle_hashes, word_hashes
@@ -61,6 +62,34 @@ def test_same_groups_as_all_pairs(spark, size, percent):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in out)
 
 
+def test_same_groups_when_all_regions_are_compared_in_full(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 2)
+    rows = made_up_rows(5)
+    texts = spark.createDataFrame(rows, "id long, text string")
+    profile = near_dedup.map_batches(texts, near_dedup._profiles(3), "id long, n long, mark binary, sign binary").where("mark IS NOT NULL")
+    alone = profile.select("id", "n", "sign")
+    none = spark.createDataFrame([], "a long, b long")
+    monkeypatch.setattr(near_dedup, "NEIGHBOURS", 0)
+    groups = near_dedup._crowded(texts, alone, none, none.toDF("node", "component"), 3, 85)
+    got = {r["node"]: r["component"] for r in groups.collect()}
+    assert {i: got.get(i, i) for i, _ in rows} == {i: top for i, (_, top) in brute_force(rows, 3, 85).items()}
+
+
+def test_original_of_thousands_of_edited_copies_joins_them_all(spark):
+    """Each copy is similar enough to the original only, as in a template filled in anew each time (invented text)."""
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(300)]
+    texts = [" ".join(original)]
+    for i in range(3000):
+        copy = list(original)
+        for k in range(6):
+            copy[50 * k + rng.randrange(2, 48)] = f"copy{i}x{k}"
+        texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    out = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85).collect()
+    assert {r["component_id"] for r in out} == {0}
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(7, "a b c d", "", 1, ""), (7, "a b c d", "", 1, ""), (9, "a b c d", "", 1, ""), (None, "a b c d", "", 1, ""),
             (None, None, "", 1, "")]
