@@ -95,9 +95,10 @@ def _spans(text: Column, kind: str) -> Column:
             score.alias("score"), F.lit(strict).alias("strict"),
         )
         good = holds & VALID[kind](match) & (F.lit(strict) | (score >= LEAST_SCORE))
+        end = F.translate(F.right(part, F.lit(CONTEXT + 1)), CLOSE, "")
         return F.struct(
             (seen["at"] + F.length(part) - holds.cast("int")).alias("at"),
-            F.right(part, F.lit(CONTEXT)).alias("before"),
+            F.right(F.concat(seen["before"], end), F.lit(CONTEXT)).alias("before"),
             F.when(good, F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"),
         )
 

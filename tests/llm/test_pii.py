@@ -53,6 +53,13 @@ def test_validators_and_nearby_words(spark):
     assert got == ["iban:7:34", "", "phone:5:17", "", "phone:6:21"]
 
 
+def test_nearby_word_counts_for_all_numbers_after_it(spark):
+    # Invented numbers.
+    rows = ["Call 555-123-4567 or 555-987-6543", "call 555-123-4567" + " " * 40 + "555-987-6543"]
+    df = spark.createDataFrame([(t,) for t in rows], "text string")
+    assert [r[0] for r in redact(df).collect()] == ["Call <phone> or <phone>", "call <phone>" + " " * 40 + "555-987-6543"]
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, "é a.b@c.de, 97.51.17.173!", "k"), (2, None, None), (3, "clean", "k"), (4, "+1 (017) 555-7713", "k")]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")
