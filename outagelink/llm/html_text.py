@@ -32,7 +32,9 @@ SIZE = PATHS + WORDS + NUMBERS
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_HIDDEN = frozenset("script style noscript template title textarea select object svg math iframe".split())
+_INLINE |= frozenset("""annotation annotation-xml maction math menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts
+    mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split())
+_HIDDEN = frozenset("script style noscript template title textarea select object svg iframe".split())
 # Elements that end an open one of the same line, as their end tags may be left out.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _HOLDS = frozenset("ul ol dl table body html div article section main aside nav header footer td form".split())

@@ -30,6 +30,11 @@ def test_blocks_of_untidy_pages():
     assert blocks(None) == blocks("") == blocks("<p> <br></p>") == []
 
 
+def test_formulas_are_part_of_the_text_around_them():
+    page = "<p>As <math><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></mrow></math> shows.<p>End"
+    assert [t for _, t, _ in blocks(page)] == ["As x2=4 shows.", "End"]
+
+
 @pytest.mark.parametrize("seed", [1])
 def test_main_text_of_pages_not_learnt_from(spark, seed):
     rng = random.Random(seed)
