@@ -5,6 +5,7 @@ of all pages, splits them into their likeliest words.  Multinomial naive Bayes
 then weighs the words of host and path.  It learns from the addresses
 themselves: those with a word of an unwanted subject in their host are its first
 examples, and from them it learns which other words go with these subjects.
+The weights of frequent words are sent to all tasks, those of rare ones joined.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import map_batches
+from ..operators.skew import same_key
+from .storage import checkpointed, map_batches
 
 ALLOW, BLOCK = "allow", "block"
 MOST_WORDS = 50_000
@@ -87,8 +89,9 @@ def count_words(titles: DataFrame, column: str) -> dict[str, int]:
     return {r["word"]: r["count"] for r in top.collect()}
 
 
-def naive_bayes(urls: DataFrame, segmenter: Segmenter) -> tuple[float, dict[str, float]]:
-    """Log odds of an unwanted address in general and for each of the MOST_WORDS most frequent words."""
+def naive_bayes(urls: DataFrame, segmenter: Segmenter) -> tuple[float, dict[str, float], DataFrame | None]:
+    """Log odds of an unwanted address in general and for each of the MOST_WORDS most frequent words,
+    and (host, path, rare) with the sum for all other words, or None if there are none."""
 
     def task(batches):
         for batch in batches:
@@ -100,13 +103,26 @@ def naive_bayes(urls: DataFrame, segmenter: Segmenter) -> tuple[float, dict[str,
                 bad += [unwanted] * (len(words) + 1)
             yield pa.RecordBatch.from_arrays([pa.array(word, pa.string()), pa.array(bad, pa.bool_())], ["word", "bad"])
 
-    seen = map_batches(urls.select("host", "path"), task, "word string, bad boolean").groupBy("word").agg(
-        F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good"))
+    seen = checkpointed(map_batches(urls.select("host", "path"), task, "word string, bad boolean").groupBy("word").agg(
+        F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")))
     rows = {r["word"]: (r["bad"], r["good"]) for r in seen.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(MOST_WORDS).collect()}
     bad, good = rows.pop("", (0, 0))
-    in_bad, in_good = (sum(r[i] for r in rows.values()) + len(rows) + 1 for i in (0, 1))
+    all_bad, all_good, words = seen.where("word != ''").agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
+    in_bad, in_good = (all_bad or 0) + words + 1, (all_good or 0) + words + 1
     odds = {w: math.log((b + 1) / in_bad) - math.log((g + 1) / in_good) for w, (b, g) in rows.items()}
-    return math.log((bad + 1) / (good + 1)), odds
+    general = math.log((bad + 1) / (good + 1))
+    if words == len(odds):
+        return general, odds, None
+
+    def others(batches):
+        for batch in batches:
+            found = [(h, p, w) for h, p in zip(*(c.to_pylist() for c in batch.columns)) for w in segmenter.words(h, p) if w not in odds]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in range(3)], ["host", "path", "word"])
+
+    weight = F.log((F.col("bad") + 1) / in_bad) - F.log((F.col("good") + 1) / in_good)
+    rare = map_batches(urls.select("host", "path").distinct(), others, "host string, path string, word string")
+    weights = seen.select(F.col("word").alias("_word"), weight.alias("weight"))
+    return general, odds, rare.join(weights, same_key((F.col("word"), F.col("_word")))).groupBy("host", "path").agg(F.sum("weight").alias("rare"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -120,14 +136,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     counts = count_words(titles, "title")
     usual = max(counts.values(), default=1)
     segmenter = Segmenter(counts | {w: max(counts.get(w, 0), usual // 100 + 1) for w in UNWANTED})
-    general, odds = naive_bayes(urls, segmenter)
+    general, odds, rare = naive_bayes(urls, segmenter)
+    if rare is None:
+        urls = urls.withColumn("rare", F.lit(0.0))
+    else:
+        rare = rare.toDF("_host", "_path", "rare")
+        same = same_key((F.col("host"), F.col("_host")), (F.col("path"), F.col("_path")))
+        urls = urls.join(rare, same, "left").select("id", "host", "path", "rule", F.coalesce("rare", F.lit(0.0)).alias("rare"))
 
     def task(batches):
         for batch in batches:
-            both = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
-            found = [general + sum(odds.get(w, 0.0) for w in segmenter.words(*u)) for u in both]
+            parts = zip(*(batch.column(i).to_pylist() for i in (1, 2, 4)))
+            found = [general + sum(odds.get(w, 0.0) for w in segmenter.words(host, path)) + rest for host, path, rest in parts]
             verdict = [rules[r] if r else BLOCK if x > 0 else ALLOW for r, x in zip(batch.column(3).to_pylist(), found)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(verdict, pa.string()), pa.array(found, pa.float64())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(verdict, pa.string()), pa.array(found, pa.float64())],
                                              ["id", "host", "path", "rule", "verdict", "log_odds"])
 
     kind = urls.schema["id"].dataType.simpleString()

@@ -1,3 +1,6 @@
+import pytest
+
+from outagelink.llm import url_filter
 from outagelink.llm.url_filter import Segmenter, judge_urls
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
@@ -26,5 +29,15 @@ def test_rules_come_first_and_words_judge_the_rest(spark):
     assert (got[500].verdict, got[501].verdict) == ("block", "allow")  # learnt, not listed
 
 
+def test_rare_words_weigh_as_much_as_in_a_smaller_table(spark, monkeypatch):
+    rows = [(i, f"http://garden-tools.example.org/shop/{i}", "<title>garden tools</title>") for i in range(30)]
+    rows += [(100, "http://keygen.example.org/", None), (101, "http://keygen.example.org/", None), (102, "http://pond.example.org/fish", None), (103, None, None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    judged = lambda: {r.page_id: (r.verdict, pytest.approx(r.log_odds)) for r in judge_urls(df, {}).collect()}
+    whole = judged()
+    monkeypatch.setattr(url_filter, "MOST_WORDS", 4)
+    assert judged() == whole and whole[100][0] == "block"
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
