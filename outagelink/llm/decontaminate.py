@@ -7,6 +7,7 @@ words that end up in such tiles tells whether a document holds it.
 
 Benchmark items are taken in blocks of a bounded number of words, each sent to
 all tasks, so documents are never shuffled and any number of items will do.
+Items with the same text are compared once, and each gets the result.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import map_batches
+from ..operators.skew import same_key
+from .storage import checkpointed, map_batches
 from .words import shingle_hashes, word_hashes
 
 SEED = 5
 COVERAGE = 0.8
 BLOCK_BYTES = 16 << 20
 
-_FOUND = "doc_id long, item_id long, coverage double, tiles int, longest int"
+_FOUND = "doc_id long, mark string, coverage double, tiles int, longest int"
 
 
 def tiles(doc_at: np.ndarray, item_at: np.ndarray, size: int = SEED) -> list[tuple[int, int, int]]:
@@ -72,8 +74,8 @@ def _seeds(items: list) -> tuple[np.ndarray, ...]:
 
 
 def _matches(texts: pa.Array, seeds: tuple, least: float) -> list[tuple]:
-    """(row, item_id, coverage, tiles, longest) for each text and item that match."""
-    keys, key_item, key_place, lengths, item_ids = seeds
+    """(row, mark of the item's text, coverage, tiles, longest) for each text and item that match."""
+    keys, key_item, key_place, lengths, marks = seeds
     out = []
     for first, words, starts in word_hashes(texts):
         if len(words) < SEED:
@@ -97,7 +99,7 @@ def _matches(texts: pa.Array, seeds: tuple, least: float) -> list[tuple]:
                 found = tiles(doc_at[own], places)
                 share = sum(t[0] for t in found) / lengths[item]
                 if share >= least:
-                    out.append((first + d, item_ids[item], share, len(found), found[0][0]))
+                    out.append((first + d, marks[item], share, len(found), found[0][0]))
     return out
 
 
@@ -105,22 +107,27 @@ def _find(shared, least: float):
     def task(batches):
         for batch in batches:
             found = _matches(batch.column(1), shared.value, least)
-            row, item, share, count, longest = zip(*found) if found else [()] * 5
+            row, mark, share, count, longest = zip(*found) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(share, pa.float64()),
+                [batch.column(0).take(pa.array(row, pa.int64())), pa.array(mark, pa.string()), pa.array(share, pa.float64()),
                  pa.array(count, pa.int32()), pa.array(longest, pa.int32())],
-                ["doc_id", "item_id", "coverage", "tiles", "longest"])
+                ["doc_id", "mark", "coverage", "tiles", "longest"])
 
     return task
 
 
+def _marked(benchmark: DataFrame) -> DataFrame:
+    text = F.col("text").cast("string")
+    return benchmark.select(F.col("item_id").cast("long").alias("item_id"), text.alias("text"), F.md5(text).alias("mark")).where("text IS NOT NULL")
+
+
 def _blocks(benchmark: DataFrame) -> Iterator:
-    """The benchmark's seeds in blocks of about BLOCK_BYTES of text, each sent to all tasks."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
+    """The seeds of the benchmark's different texts in blocks of about BLOCK_BYTES of text, each sent to all tasks."""
+    items = checkpointed(_marked(benchmark).select("mark", "text").dropDuplicates(["mark"]))
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     for block in range(blocks):
         held = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield benchmark.sparkSession.sparkContext.broadcast((*_seeds(held), [r["item_id"] for r in held]))
+        yield benchmark.sparkSession.sparkContext.broadcast((*_seeds(held), [r["mark"] for r in held]))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id_col: str = "doc_id",
@@ -131,7 +138,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     white space don't matter.  Null and empty texts match nothing, nor do items of fewer than
     five words, which occur in ordinary text.  Repeated rows give repeated results."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return reduce(DataFrame.union, [map_batches(rows, _find(shared, coverage), _FOUND) for shared in _blocks(benchmark)])
+    found = reduce(DataFrame.union, [map_batches(rows, _find(shared, coverage), _FOUND) for shared in _blocks(benchmark)])
+    items = _marked(benchmark).select("item_id", F.col("mark").alias("_mark"))
+    return found.join(items, same_key((F.col("mark"), F.col("_mark")))).select("doc_id", "item_id", "coverage", "tiles", "longest")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, text_col: str = "text") -> DataFrame:

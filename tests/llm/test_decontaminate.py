@@ -1,5 +1,6 @@
 import random
 
+from outagelink.llm import decontaminate
 from outagelink.llm.decontaminate import benchmark_matches, tiles
 
 
@@ -24,6 +25,14 @@ def test_copied_and_reordered_passages_are_found(spark):
     assert (two.tiles, two.longest, two.coverage) == (3, 20, 1.0)
 
 
+def test_items_that_repeat_a_text_are_held_once(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 100)
+    bench = spark.createDataFrame([(i, "a b c d e f g") for i in range(400)] + [(400, "h i j k l m n")], "item_id long, text string")
+    assert sum(len(shared.value[-1]) for shared in decontaminate._blocks(bench)) == 2
+    docs = spark.createDataFrame([(1, "x a b c d e f g y"), (2, "other")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_matches(docs, bench).collect()) == [(1, i) for i in range(400)]
+
+
 def test_empty_tables(spark):
     docs, bench = (spark.createDataFrame([(1, "a b c d e f g")], f"{k} long, text string") for k in ("doc_id", "item_id"))
     assert benchmark_matches(docs.limit(0), bench).count() == benchmark_matches(docs, bench.limit(0)).count() == 0
