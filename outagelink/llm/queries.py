@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from . import decontaminate, embedding_dedup, html_text, near_dedup, packing, pii, quality, token_files, toxicity, url_filter
+from . import decontaminate, embedding_dedup, html_text, lexical_search, merge_automaton, near_dedup, packing, pii, quality, token_files
+from . import toxicity, url_filter
 from .tokens import read_tokenizer
 
 
@@ -91,3 +92,20 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     out = html_text.extract_main_text(pages, html_text.train_labeller(pages))
     return out.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def encoded_and_decoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text they decode to."""
+    definition = read_tokenizer("byte_bpe_50k.json")
+    encoded = merge_automaton.encode_documents(table(spark, folder, "documents"), definition)
+    return merge_automaton.decode_documents(encoded, definition).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item by their common terms."""
+    return lexical_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), best=50)
