@@ -17,19 +17,19 @@ import datetime as dt
 import inspect
 import sys
 
-from . import jobs
+from . import jobs, staged_jobs
 from .functions.keys import NULL_AWARE, STRICT
 from .operators.matching import ANY, CITY, CITY_ZIP
 from .session import build_session
 from .streaming import jobs as stream_jobs
 
-_SKIP = {"Cities", "read_table", "table_path", "run_timestamp", "order_top"}
+_SKIP = {"Cities", "read_table", "table_path", "run_timestamp", "order_top", "report_totals", "stored_accounts"}
 
 
 def available() -> dict:
     """Every job runnable from the command line, by name."""
     found = {}
-    for module in (jobs, stream_jobs):
+    for module in (jobs, staged_jobs, stream_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or name in _SKIP or not callable(fn):

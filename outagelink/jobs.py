@@ -78,7 +78,7 @@ def _seeds(spark: SparkSession, tables_dir: str, key_mode: str = "strict") -> Da
     return make_seeds(_t(spark, tables_dir, "addresses"), run_timestamp(spark), key_mode)
 
 
-def _report(name: str, table: DataFrame) -> DataFrame:
+def report_totals(name: str, table: DataFrame) -> DataFrame:
     """Log a written table's totals (records, cities) and return them."""
     totals = summarize(table)
     row = totals.first()
@@ -424,7 +424,7 @@ def discover_accounts(
 ) -> DataFrame:
     """Discovery over every usable city, or over ``cities``; writes seeds and accounts."""
     _, accounts = _discovery_run(spark, tables_dir, "discover_accounts", key_mode, cities, dedupe, match)
-    _report("discover_accounts", accounts)
+    report_totals("discover_accounts", accounts)
     return accounts
 
 
@@ -446,9 +446,9 @@ def discover_accounts_city_zip(spark: SparkSession, tables_dir: str) -> DataFram
     return _discovery_run(spark, tables_dir, "discover_accounts_city_zip", match=CITY_ZIP)[1]
 
 
-def _stored_accounts(store: TableStore, spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_accounts(store: TableStore, tables_dir: str) -> DataFrame:
     """The account table that an earlier run left in ``store``, else the account cache."""
-    return store.read("accounts") if store.exists("accounts") else _t(spark, tables_dir, "account_cache")
+    return store.read("accounts") if store.exists("accounts") else _t(store.spark, tables_dir, "account_cache")
 
 
 def append_discovered_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,17 +463,15 @@ def append_discovered_accounts(spark: SparkSession, tables_dir: str) -> DataFram
         run_ts,
         cities=_t(spark, tables_dir, "focus_cities"),
     )
-    if store.exists("accounts"):
-        return write_accounts(store, found, mode="append").select(*ACCOUNT_COLUMNS)
-    cache = _t(spark, tables_dir, "account_cache")
-    added = store.overwrite(acc.shift_account_ids(found, cache), "added_accounts")
-    return cache.select(*ACCOUNT_COLUMNS).union(added.select(*ACCOUNT_COLUMNS))
+    if not store.exists("accounts"):  # the account table starts as the cache and grows from then on
+        store.overwrite(_t(spark, tables_dir, "account_cache").select(*ACCOUNT_COLUMNS), "accounts")
+    return write_accounts(store, found, mode="append").select(*ACCOUNT_COLUMNS)
 
 
 def run_entry_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild seeds and accounts, then report the totals of the written accounts."""
     _, accounts = _discovery_run(spark, tables_dir, "run_entry_rebuild")
-    return _report("run_entry_rebuild", accounts)
+    return report_totals("run_entry_rebuild", accounts)
 
 
 # ---------------------------------------------------------------------------
@@ -496,16 +494,16 @@ def reset_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def update_account_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status onto every account whose premise has a JSON reply; written as a new snapshot."""
-    c = _t(spark, tables_dir, "account_cache")
     texts = status_texts(current_status(_t(spark, tables_dir, "status_responses")))
     updates = texts.select("premise_id", F.col("status_text").alias("status"))
     store = TableStore.for_session(spark, "update_account_status")
-    return store.overwrite(acc.update_account_status(c, updates, run_timestamp(spark)), "accounts")
+    accounts = stored_accounts(store, tables_dir)
+    return store.overwrite(acc.update_account_status(accounts, updates, run_timestamp(spark)), "accounts")
 
 
 def _refresh_run(spark, tables_dir, name, **kw):
     store = TableStore.for_session(spark, name)
-    out = refresh(_stored_accounts(store, spark, tables_dir), _t(spark, tables_dir, "status_responses"), run_timestamp(spark), **kw)
+    out = refresh(stored_accounts(store, tables_dir), _t(spark, tables_dir, "status_responses"), run_timestamp(spark), **kw)
     return store.overwrite(out, "accounts")
 
 
@@ -514,7 +512,7 @@ def refresh_accounts(
 ) -> DataFrame:
     """Reset every status, then refresh the accounts of every usable city, or of ``cities``."""
     accounts = _refresh_run(spark, tables_dir, "refresh_accounts", cities=cities, reset=reset, dedupe=dedupe)
-    _report("refresh_accounts", accounts)
+    report_totals("refresh_accounts", accounts)
     return accounts
 
 
@@ -542,7 +540,7 @@ def refresh_accounts_seed_cities(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_entry_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the cached accounts, then report the totals of the written table."""
-    return _report("run_entry_refresh", _refresh_run(spark, tables_dir, "run_entry_refresh"))
+    return report_totals("run_entry_refresh", _refresh_run(spark, tables_dir, "run_entry_refresh"))
 
 
 def accounts_in_seed_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,7 +551,7 @@ def accounts_in_seed_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One cached account per premise id; written as the de-duplicated table."""
     store = TableStore.for_session(spark, "dedupe_accounts")
-    return store.overwrite(acc.dedupe_accounts(_t(spark, tables_dir, "account_cache")), "accounts")
+    return store.overwrite(acc.dedupe_accounts(stored_accounts(store, tables_dir)), "accounts")
 
 
 def shared_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -576,7 +574,7 @@ def accounts_without_reply(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.col("lookup_key").alias("premise_id"))
         .distinct()
     )
-    return c.join(answered, "premise_id", "left_anti").select("account_id", "premise_id", "city", "status")
+    return c.join(answered, same_key((c["premise_id"], answered["premise_id"])), "left_anti").select("account_id", "premise_id", "city", "status")
 
 
 def approx_premises_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -707,10 +705,13 @@ def first_match_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _scan_run(spark, tables_dir, name, cities, resume=False, retry_errors=False):
     run_ts = run_timestamp(spark)
     store = TableStore.for_session(spark, name)
-    seeds = make_seeds(_t(spark, tables_dir, "addresses"), run_ts)
-    if resume:
-        seeds = with_prior_status(seeds, _t(spark, tables_dir, "scan_progress"), F.lit(None).cast("timestamp_ntz"))
-    seeds = write_seeds(store, seeds)
+    if resume and store.exists("seeds"):  # the stopped run's own table
+        seeds = store.read("seeds")
+    else:
+        seeds = make_seeds(_t(spark, tables_dir, "addresses"), run_ts)
+        if resume:
+            seeds = with_prior_status(seeds, _t(spark, tables_dir, "scan_progress"), F.lit(None).cast("timestamp_ntz"))
+        seeds = write_seeds(store, seeds)
     out = scan(
         seeds,
         _t(spark, tables_dir, "premise_responses"),

@@ -100,12 +100,14 @@ def number_rows_by_dense_key(
     """Gapless ids in (dense_key, *then_by) order, where ``dense_key`` takes
     values in 1..key_count (for example seed ids) and the sort key is unique.
 
-    Equal ranges of the dense key form ``n`` buckets by arithmetic, so no
+    Equal ranges of the dense key form ``n`` buckets (``spark.sql.shuffle.partitions``
+    at most, which bounds the offsets in the plan) by arithmetic, so no
     sampling pass over the input is needed and the input -- typically the
     output of joins -- is computed once.  A bucket lives in one shuffle
     partition, sorted, so a row's place in its bucket is its place in the
     partition minus the bucket's first place there."""
-    n = num_partitions or max(int(key_count), 1) // KEYS_A_BUCKET + 1
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or min(max(int(key_count), 1) // KEYS_A_BUCKET + 1, most)
     span = max(int(key_count), 1)
     bucket = F.least(
         F.greatest(F.floor((F.col(dense_key) - 1) * F.lit(n) / F.lit(span)), F.lit(0)), F.lit(n - 1)

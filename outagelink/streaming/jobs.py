@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.replies import parsed, status_text, with_status_outcome
+from ..jobs import stored_accounts
 from ..operators.accounts import update_account_status
 from ..operators.seeds import build_seeds
 from ..plans.discovery import discover_accounts
@@ -51,7 +52,7 @@ def stream_account_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         parsed("body").alias("_doc"),
     )
     updates = with_status_outcome(docs, "_doc").select("premise_id", status_text("_s.kind", "_s.message").alias("status"), "changed_at")
-    accounts = read_table(spark, tables_dir, "account_cache")
+    accounts = stored_accounts(store, tables_dir)
     return store.overwrite(update_account_status(accounts, updates), "accounts")
 
 
