@@ -17,7 +17,7 @@ import datetime as dt
 import inspect
 import sys
 
-from . import jobs, staged_jobs
+from . import address_jobs, jobs, staged_jobs
 from .functions.keys import NULL_AWARE, STRICT
 from .operators.matching import ANY, CITY, CITY_ZIP
 from .session import build_session
@@ -29,7 +29,7 @@ _SKIP = {"Cities", "read_table", "table_path", "run_timestamp", "order_top", "re
 def available() -> dict:
     """Every job runnable from the command line, by name."""
     found = {}
-    for module in (jobs, staged_jobs, stream_jobs):
+    for module in (jobs, address_jobs, staged_jobs, stream_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or name in _SKIP or not callable(fn):
