@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import city_key, strict_lookup_key
 from ..functions.replies import premise_item_struct, premise_items
 from ..schemas import ADDRESS_COLUMNS, STREET_PARTS
+from ..sources.sinks import checkpointed
 from .components import connected_components
 from .matching import CITY, lookup_premises
 from .seeds import filter_cities
@@ -107,10 +108,10 @@ def properties(seeds: DataFrame, premises: DataFrame) -> DataFrame:
     through others, form one property, named after its lowest address id.
 
     Addresses without a premise in their city are left out."""
-    found = lookup_premises(seeds, premises, CITY, extra=("address_id",)).select("address_id", "premise_id").distinct()
+    found = checkpointed(lookup_premises(seeds, premises, CITY, extra=("address_id",)).select("address_id", "premise_id").distinct())
     lowest = found.groupBy(F.col("premise_id").alias("_premise")).agg(F.min("address_id").alias("_first"))
     links = found.join(lowest, same_key((F.col("premise_id"), F.col("_premise")))).select("address_id", "_first")
-    member = connected_components(links).toDF("address_id", "property_id")
+    member = connected_components(links.distinct()).toDF("address_id", "property_id")
     root = member.withColumnRenamed("address_id", "_address")
     reached = lowest.join(root, F.col("_first") == F.col("_address")).groupBy("property_id").agg(F.count("*").alias("premises"))
     counted = member.groupBy("property_id").agg(F.count("*").alias("addresses")).join(reached, "property_id")

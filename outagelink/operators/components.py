@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.union(links.select("near", "node"))
-        larger = _link_to_smallest(both).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
+        larger = _link_to_smallest(both).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near"))
         smaller = _link_to_smallest(larger)
         own = smaller.select("node", F.col("low").alias("near"))
         others = smaller.where("near != low").select(F.col("near").alias("node"), F.col("low").alias("near"))

@@ -19,34 +19,34 @@ from pyspark.sql import functions as F
 from .skew import same_key
 
 
-def _piece(length: Column, number: int, pieces: int) -> tuple[Column, Column]:
+def _piece(length: Column, number: Column, pieces: int) -> tuple[Column, Column]:
     """Start (from 0) and size of piece ``number`` of a text; the last pieces take what doesn't divide evenly."""
-    size, longer = F.floor(length / pieces), length % pieces
-    short = pieces - longer  # pieces of the smaller size, which come first
+    size = F.floor(length / pieces).cast("int")
+    short = pieces - length % pieces  # pieces of the smaller size, which come first
     return number * size + F.greatest(number - short, F.lit(0)), size + (number >= short).cast("int")
 
 
-def _entries(text: Column, max_edits: int) -> Column:
-    """The pieces under which a known text is found."""
-    length, pieces = F.char_length(text), max_edits + 1
-    places = [_piece(length, i, pieces) for i in range(pieces)]
-    return F.array(*[F.struct(length.cast("long").alias("n"), F.lit(i).alias("i"), F.substring(text, start + 1, size).alias("piece"))
-                     for i, (start, size) in enumerate(places)])
+def _entries(known: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """``known`` with one row for each piece (``_n``, ``_i``, ``_piece``) under which its text is found."""
+    rows = known.withColumn("_i", F.explode(F.array(*map(F.lit, range(max_edits + 1))))).withColumn("_n", F.char_length(text))
+    start, size = _piece(F.col("_n"), F.col("_i"), max_edits + 1)
+    return rows.withColumn("_piece", F.substring(text, start + 1, size))
 
 
-def _probes(text: Column, max_edits: int) -> Column:
-    """The pieces that a known text within ``max_edits`` could have left in ``text``."""
-    pieces, found = max_edits + 1, []
-    for longer in range(-max_edits, max_edits + 1):  # by how much the text is longer than the known one
-        length = F.char_length(text) - longer
-        for i in range(pieces):
-            start, size = _piece(length, i, pieces)
-            # before the piece at most i edits, after it at most the others
-            for moved in range(max(-i, longer - (max_edits - i)), min(i, longer + max_edits - i) + 1):
-                fits = (length >= 0) & (start + moved >= 0) & (start + moved + size <= F.char_length(text))
-                piece = F.substring(text, start + moved + 1, size)
-                found.append(F.when(fits, F.struct(length.cast("long").alias("n"), F.lit(i).alias("i"), piece.alias("piece"))))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+def _probes(texts: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """``texts`` with one row for each piece that a known text within ``max_edits`` could share with it."""
+    places = [
+        (longer, i, moved)
+        for longer in range(-max_edits, max_edits + 1)  # by how much the text is longer than the known one
+        for i in range(max_edits + 1)  # before piece i there are at most i edits, and after it at most the others
+        for moved in range(max(-i, longer - (max_edits - i)), min(i, longer + max_edits - i) + 1)
+    ]
+    place = F.explode(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(("longer", "i", "moved"), p)]) for p in places]))
+    rows = texts.withColumn("_shift", place).withColumn("_probe_n", F.char_length(text) - F.col("_shift.longer")).where("_probe_n >= 0")
+    start, size = _piece(F.col("_probe_n"), F.col("_shift.i"), max_edits + 1)
+    rows = rows.withColumn("_from", start + F.col("_shift.moved")).withColumn("_size", size)
+    fitting = rows.where((F.col("_from") >= 0) & (F.col("_from") + F.col("_size") <= F.char_length(text)))
+    return fitting.select(*texts.columns, "_probe_n", F.col("_shift.i").alias("_probe_i"), F.substring(text, F.col("_from") + 1, F.col("_size")).alias("_probe"))
 
 
 def most_similar(
@@ -61,9 +61,8 @@ def most_similar(
     ``known`` besides ``within`` must not be named like those of ``texts``."""
     left = texts.where(F.col(text).isNotNull()).distinct()
     right = known.where(F.col(known_text).isNotNull()).select(*[F.col(c).alias(f"_{c}") for c in within], *{known_text: 0, **dict.fromkeys(ties)}).distinct()
-    probes = left.withColumn("_probe", F.explode(_probes(F.col(text), max_edits)))
-    entries = right.withColumn("_entry", F.explode(_entries(F.col(known_text), max_edits)))
-    pairs = [(F.col(c), F.col(f"_{c}")) for c in within] + [(F.col(f"_probe.{f}"), F.col(f"_entry.{f}")) for f in ("n", "i", "piece")]
+    probes, entries = _probes(left, text, max_edits), _entries(right, known_text, max_edits)
+    pairs = [(F.col(c), F.col(f"_{c}")) for c in within] + [(F.col(p), F.col(e)) for p, e in (("_probe_n", "_n"), ("_probe_i", "_i"), ("_probe", "_piece"))]
     edits = F.levenshtein(F.col(text), F.col(known_text), max_edits)
     near = probes.join(entries, same_key(*pairs)).withColumn("_edits", edits).where(F.col("_edits") >= 0)
     best = F.min(F.struct(F.col("_edits").alias("edits"), *ties, *([] if known_text in ties else [known_text])))
