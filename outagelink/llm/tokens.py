@@ -50,14 +50,15 @@ def _cutter(definition: str) -> re.Pattern | None:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids; special tokens count only where a text holds them."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
         self._encode = Tokenizer.from_str(definition)
-        self._encode.encode_special_tokens = True
+        special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
+        self._special = re.compile("|".join(map(re.escape, special)), re.IGNORECASE) if special else None
         self._cut = _cutter(definition)
         self._seen: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -79,8 +80,8 @@ class Encoder:
         """The ids of each text in turn; a missing text is an empty one."""
         texts = iter(texts)
         while some := [t or "" for t in islice(texts, _TEXTS_AT_ONCE)]:
-            if self._cut is None:
-                yield from self._ids(some)
+            if self._cut is None or self._special and any(map(self._special.search, some)):
+                yield from self._ids(some)  # a special token written in a text also parts the white space around it
                 continue
             if self._cut is _WORDS:
                 some = [_STOPS.sub(r" \1", t) for t in some]

@@ -14,18 +14,17 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import map_batches
+from .storage import checkpointed, map_batches
 
 EXAMPLES = 6000
 LEAST_CHI2 = 25.0
-MOST_TERMS = 4000
 BEGINNINGS = (3, 4, 5, 6, 7)
 NEIGHBOURS = 12
 BLOCK = 64
@@ -49,29 +48,17 @@ def count_terms(text: str | None) -> Counter:
 class NearestExamples:
     """Fitted on labelled texts; ``score`` gives a text's probability and its nearest examples."""
 
-    def __init__(self, examples: Iterable[tuple[int, str | None, int]]):
-        self.ids, self.labels, counts = [], [], []
-        with_term, toxic_with = Counter(), Counter()
-        for doc_id, text, label in examples:
-            terms = count_terms(text)
-            self.ids.append(doc_id), self.labels.append(label), counts.append(terms)
-            with_term.update(terms.keys())
-            if label:
-                toxic_with.update(terms.keys())
-        n, toxic = len(self.ids), sum(self.labels)
-        self.share = (toxic + 0.5) / (n + 1)
-
-        def chi2(term: str) -> float:
-            a, df = toxic_with[term], with_term[term]
-            spread = df * (n - df) * toxic * (n - toxic)
-            return n * (a * n - df * toxic) ** 2 / spread if spread else 0.0
-
-        told = sorted(((-chi2(t), t) for t, df in with_term.items() if df >= 3), key=lambda x: x)
-        chosen = [t for c, t in told[:MOST_TERMS] if -c >= LEAST_CHI2]
-        self.terms = {t: k for k, t in enumerate(chosen)}
-        self.idf = np.array([math.log((n + 1) / (with_term[t] + 1)) + 1 for t in chosen])
+    def __init__(self, examples: Iterable[tuple[int, dict[str, int], int]], with_term: dict[str, int]):
+        """``examples`` are (id, occurrences of each telling term, label); ``with_term`` has
+        the telling terms, most telling first, and how many examples hold each."""
+        rows = list(examples)
+        self.ids, self.labels = [r[0] for r in rows], [r[2] for r in rows]
+        n = len(rows)
+        self.share = (sum(self.labels) + 0.5) / (n + 1)
+        self.terms = {t: k for k, t in enumerate(with_term)}
+        self.idf = np.array([math.log((n + 1) / (df + 1)) + 1 for df in with_term.values()])
         self._known: dict[str, tuple[int, ...]] = {}
-        self._index([self._vector({t: c for t, c in x.items() if t in self.terms}) for x in counts])
+        self._index([self._vector(counts) for _, counts, _ in rows])
         self._fit_curve()
 
     def _vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,16 +136,52 @@ class NearestExamples:
         return 1 / (1 + math.exp(-odds)), [self.ids[k] for k in found[:3]]
 
 
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each term, the examples and toxic examples that hold it; under the term null, all of them."""
+    for batch in batches:
+        held, toxic = Counter(), Counter()
+        for text, label in zip(batch.column(1), batch.column(2).to_pylist()):
+            own = [None, *count_terms(text.as_py())]
+            held.update(own)
+            if label:
+                toxic.update(own)
+        columns = [pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64()), pa.array([toxic[t] for t in held], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["term", "held", "toxic"])
+
+
+def _count_telling(terms: frozenset[str]):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [sorted((t, c) for t, c in count_terms(text.as_py()).items() if t in terms) for text in batch.column(1)]
+            columns = [batch.column(0), batch.column(2), *[pa.array([[x[k] for x in own] for own in counts], pa.list_(kind)) for k, kind in ((0, pa.string()), (1, pa.int64()))]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "label", "terms", "counts"])
+
+    return task
+
+
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", examples: int = EXAMPLES) -> NearestExamples:
     """Learn from about ``examples`` rows of ``labels`` (doc_id, label), chosen by a hash of their ids.
 
-    All rows serve if there are no more than that.  Rows without a label or text are left out."""
+    All rows serve if there are no more than that.  Rows without a label or text are left out.
+    Terms are counted in tasks.  The driver gets those whose frequency depends on the label
+    (chi-squared of ``LEAST_CHI2`` or more) and how often each example holds them, but no texts."""
     known = labels.select(F.col("doc_id").cast("long").alias("_id"), F.col(label_col).cast("int").alias("_label")).where(
         "_id IS NOT NULL AND _label IN (0, 1)").groupBy("_id").agg(F.max("_label").alias("_label"))
     share = min(1.0, examples / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_label")
-    return NearestExamples(sorted(((r[0], r[1], r[2]) for r in rows.toLocalIterator()), key=lambda r: (r[0], r[1] or "")))
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = checkpointed(ids.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_label"))
+
+    counted = map_batches(rows, _count_documents, "term string, held long, toxic long").groupBy("term").agg(
+        F.sum("held").cast("double").alias("held"), F.sum("toxic").cast("double").alias("toxic"))
+    n, toxic = (counted.where("term IS NULL").select("held", "toxic").first() or (0.0, 0.0))
+    spread = F.col("held") * (n - F.col("held")) * toxic * (n - toxic)
+    chi2 = F.when(spread > 0, n * (F.col("toxic") * n - F.col("held") * toxic) ** 2 / spread)
+    told = counted.where("term IS NOT NULL AND held >= 3").withColumn("chi2", chi2).where(F.col("chi2") >= LEAST_CHI2).collect()
+    with_term = {r["term"]: int(r["held"]) for r in sorted(told, key=lambda r: (-r["chi2"], r["term"]))}
+
+    found = map_batches(rows, _count_telling(frozenset(with_term)), "doc_id long, label int, terms array<string>, counts array<long>").collect()
+    return NearestExamples(((r[0], dict(zip(r[2], r[3])), r[1]) for r in sorted(found)), with_term)
 
 
 def score_toxicity(docs: DataFrame, model: NearestExamples, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 
 from outagelink.llm.quality import score_quality
-from outagelink.llm.toxicity import NEIGHBOURS, NearestExamples, fit, score_toxicity
+from outagelink.llm.toxicity import NEIGHBOURS, fit, score_toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -37,9 +37,10 @@ def test_toxicity_on_rows_not_learnt_from(spark):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
-def test_index_finds_the_same_neighbours_as_all_cosines():
+def test_index_finds_the_same_neighbours_as_all_cosines(spark):
     rows, toxic, _ = invented(900, 8)
-    model = NearestExamples([(r[0], r[1], t[1]) for r, t in zip(rows, toxic)])
+    model = fit(spark.createDataFrame(rows, DOCS), spark.createDataFrame(toxic, "doc_id long, toxic int"))
+    assert model.ids == [r[0] for r in rows]
     dense = np.zeros((len(rows), len(model.terms)))
     from outagelink.llm.toxicity import count_terms
 

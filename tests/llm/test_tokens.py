@@ -13,14 +13,12 @@ from outagelink.llm.tokens import Encoder, read_tokenizer
 
 # Invented texts with the white space, accents and marks that cut a text in unusual places.
 ODD = ["", None, " ", "a  b", "a   b \n\n c\x1c d  ", " lead", "tail  ", "don't I'LL ’s", " x   y", "é́ ́a ΣΑΣ İ",
-       "\n\n\n a\n b", " \t x", "<|endoftext|> a<|endoftext|>b", "12 345 6.7", "日本語 テキスト", "x" * 5000, "word " * 9000]
+       "\n\n\n a\n b", " \t x", "<|endoftext|> a<|endoftext|>b", "c.  <|endoftext|>  d", "12 345 6.7", "日本語 テキスト", "x" * 5000, "word " * 9000]
 
 
 @lru_cache
 def library(name):
-    t = Tokenizer.from_str(read_tokenizer(name))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_str(read_tokenizer(name))
 
 
 def plain_ids(name, text, end):
