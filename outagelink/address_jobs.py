@@ -7,12 +7,14 @@ The functions take a SparkSession and the folder of input tables, like those of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .functions.keys import NULL_AWARE
-from .functions.keys import lookup_key
+from .functions.keys import NULL_AWARE, lookup_key
 from .operators.address_checks import address_problems, city_suggestions, premise_suggestions, properties, unmatched
+from .operators.areas import contiguous_areas
 from .operators.replies import current_premises
-from .operators.seeds import build_seeds
+from .operators.seeds import build_seeds, filter_cities
+from .plans.scan import seed_answers
 from .session import run_timestamp
 from .sources.sinks import checkpointed
 from .sources.tables import read_table
@@ -40,3 +42,17 @@ def group_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     addresses = read_table(spark, tables_dir, "addresses").withColumn("lookup_key", lookup_key(NULL_AWARE))
     searches = addresses.selectExpr("*", "address_id AS seed_id")
     return properties(searches, current_premises(read_table(spark, tables_dir, "premise_responses")))
+
+
+def outage_areas(spark: SparkSession, tables_dir: str, phrase: str = "off", radius: float = 500.0, min_addresses: int = 3) -> DataFrame:
+    """Addresses whose status speaks of a shutoff, grouped into contiguous areas.
+
+    Affected are addresses to which a seed scan of all cities gives a status with ``phrase``."""
+    addresses = read_table(spark, tables_dir, "addresses").dropDuplicates(["address_id"])
+    searched = filter_cities(addresses.withColumns({"seed_id": F.col("address_id"), "lookup_key": lookup_key()}))
+    answers = seed_answers(searched, *[read_table(spark, tables_dir, f"{service}_responses") for service in ("premise", "status")])
+    told = answers.where(F.lower("status").contains(phrase.lower())).select("seed_id")
+    located = addresses.where("latitude != 0 AND longitude != 0").join(told, F.col("address_id") == F.col("seed_id"), "left_semi")
+    affected = checkpointed(located.select("address_id", "latitude", "longitude"))
+    areas = contiguous_areas(affected.withColumnRenamed("address_id", "id"), radius, min_addresses)
+    return affected.join(areas, F.col("address_id") == F.col("id")).select("address_id", "latitude", "longitude", "area_id")
