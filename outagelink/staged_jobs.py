@@ -21,6 +21,7 @@ from .plans.collection import collect_accounts
 from .plans.discovery import discover_accounts
 from .plans.refresh import refresh_accounts
 from .plans.scan import scan_seed_status
+from .plans.told_premises import SUMMARIES, summarize_new_days, told_by_period
 from .schemas import ACCOUNT_COLUMNS, ntz
 from .session import run_timestamp
 from .sources.rounds import live_service, stored_service
@@ -144,3 +145,10 @@ def rebuild_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cached_accounts",
         "found_accounts",
     )
+
+
+def premises_told_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different premises per city that had a message in each period of days; stores a summary for each city and day."""
+    store = TableStore.for_session(spark, "premises_told_by_period")
+    summarize_new_days(store, read_table(spark, tables_dir, "account_cache"), read_table(spark, tables_dir, "status_responses"))
+    return told_by_period(store.read(SUMMARIES))
