@@ -43,6 +43,7 @@ from .operators.seeds import number_seeds as make_seed_ids
 from .operators.seeds import pending_filter, update_seed_status as set_seed_status, with_prior_status
 from .operators.skew import lookup_join, same_key
 from .operators.summaries import BY_NAME, BY_SIZE, city_counts, order_cities, run_summary as summarize
+from .operators.templates import message_templates as find_templates
 from .plans.discovery import city_matches, seed_count
 from .plans.discovery import discover_accounts as discover
 from .plans.discovery import number_accounts as number_account_rows
@@ -668,6 +669,12 @@ def top_status_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_top(top)
 
 
+def message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The announcements in force, whatever dates, times and places they name, with the premises that have each."""
+    ok = current_status(_t(spark, tables_dir, "status_responses")).where(F.col("kind") == "ok")
+    return find_templates(ok.groupBy("message").agg(F.count(F.lit(1)).alias("premises")))
+
+
 def order_top(top: DataFrame) -> DataFrame:
     """Rank a top-k table (already limited to k rows) by premises, then message."""
     w = Window.orderBy(F.col("premises").desc(), F.col("message").asc())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .skew import same_key
 
 
-def _piece(length: Column, number: Column, pieces: int) -> tuple[Column, Column]:
+def piece_of(length: Column, number: Column, pieces: int) -> tuple[Column, Column]:
     """Start (from 0) and size of piece ``number`` of a text; the last pieces take what doesn't divide evenly."""
     size = F.floor(length / pieces).cast("int")
     short = pieces - length % pieces  # pieces of the smaller size, which come first
@@ -29,7 +29,7 @@ def _piece(length: Column, number: Column, pieces: int) -> tuple[Column, Column]
 def _entries(known: DataFrame, text: str, max_edits: int) -> DataFrame:
     """``known`` with one row for each piece (``_n``, ``_i``, ``_piece``) under which its text is found."""
     rows = known.withColumn("_i", F.explode(F.array(*map(F.lit, range(max_edits + 1))))).withColumn("_n", F.char_length(text))
-    start, size = _piece(F.col("_n"), F.col("_i"), max_edits + 1)
+    start, size = piece_of(F.col("_n"), F.col("_i"), max_edits + 1)
     return rows.withColumn("_piece", F.substring(text, start + 1, size))
 
 
@@ -43,7 +43,7 @@ def _probes(texts: DataFrame, text: str, max_edits: int) -> DataFrame:
     ]
     place = F.explode(F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(("longer", "i", "moved"), p)]) for p in places]))
     rows = texts.withColumn("_shift", place).withColumn("_probe_n", F.char_length(text) - F.col("_shift.longer")).where("_probe_n >= 0")
-    start, size = _piece(F.col("_probe_n"), F.col("_shift.i"), max_edits + 1)
+    start, size = piece_of(F.col("_probe_n"), F.col("_shift.i"), max_edits + 1)
     rows = rows.withColumn("_from", start + F.col("_shift.moved")).withColumn("_size", size)
     fitting = rows.where((F.col("_from") >= 0) & (F.col("_from") + F.col("_size") <= F.char_length(text)))
     return fitting.select(*texts.columns, "_probe_n", F.col("_shift.i").alias("_probe_i"), F.substring(text, F.col("_from") + 1, F.col("_size")).alias("_probe"))

@@ -18,6 +18,7 @@ from ..plans.discovery import discover_accounts
 from ..session import run_timestamp
 from ..sources.sinks import TableStore
 from ..sources.tables import read_table
+from .overdue import OverduePremises
 from .replies import LatestReplies, exact_file_glob, reply_stream
 
 
@@ -64,3 +65,10 @@ def stream_discover_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     statuses = _latest(store, spark, tables_dir, "status_responses", "status")
     seeds = store.overwrite(build_seeds(read_table(spark, tables_dir, "addresses"), run_ts), "seeds")
     return store.overwrite(discover_accounts(seeds, premises, statuses, run_ts), "accounts")
+
+
+def stream_overdue_premises(spark: SparkSession, tables_dir: str, max_gap_hours: int = 24) -> DataFrame:
+    """Each time a premise had no status reply for more than a day, found while replies stream in."""
+    overdue = OverduePremises(TableStore.for_session(spark, "stream_overdue_premises"), max_gap_hours=max_gap_hours)
+    overdue.run(reply_stream(spark, tables_dir, exact_file_glob("status_responses.parquet")))
+    return overdue.gaps()
