@@ -34,6 +34,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _INLINE |= frozenset("""annotation annotation-xml maction math menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts
     mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split())
+_INLINE |= frozenset("data noscript picture rb rp rt rtc ruby script style svg template".split())
 _HIDDEN = frozenset("script style noscript template title textarea select object svg iframe".split())
 # Elements that end an open one of the same line, as their end tags may be left out.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -94,6 +95,11 @@ class _Blocks(HTMLParser):
             if self.open[at][0] == tag:
                 return self._pop(at)
 
+    def parse_marked_section(self, i, report=1):
+        """``<![`` begins a comment that ends with the next ``>``, as in browsers."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_data(self, data):
         if not self.hidden:
             self.text.append(data)

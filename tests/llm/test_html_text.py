@@ -45,3 +45,16 @@ def test_main_text_of_pages_not_learnt_from(spark, seed):
     assert len(got) == len(rows) and got[900] == got[901] == ""
     assert sum(got[i] == text for i, (_, text) in enumerate(pages)) >= 190
     assert extract_main_text(df.limit(0), train_labeller(df.limit(0))).count() == 0
+
+
+def test_damaged_markup_never_raises():
+    rng = random.Random(4)
+    parts = ["<![", "<![foo[", "<![CDATA[ x ]]>", "<!", "<!-", "-->", "</", "<p", "<p>", "</p>", "<a href='", '"', ">", "&#x", "&amp", " word ", "<svg>", "]]>", "<?", "\0"]
+    for _ in range(3000):
+        blocks("".join(rng.choices(parts, k=rng.randint(1, 25))))
+    assert [b[1] for b in blocks("<p>one</p><![ x <p>two</p><![foo[")] == ["one", "two"]
+
+
+def test_elements_within_a_line_do_not_part_it():
+    for tag in "svg script noscript style ruby picture data template".split():
+        assert [b[1] for b in blocks(f"<p>One <{tag}></{tag}>two</p><p>three</p>")] == ["One two", "three"]
