@@ -20,9 +20,10 @@ def expected(x, threshold=0.9):
     return near, group
 
 
-@pytest.mark.parametrize("piece", [4096, 100])
-def test_links_and_groups_against_all_cosines(spark, monkeypatch, piece):
+@pytest.mark.parametrize(("piece", "most"), [(4096, 1024), (100, 5)])  # the second splits its lists further
+def test_links_and_groups_against_all_cosines(spark, monkeypatch, piece, most):
     monkeypatch.setattr(embedding_dedup, "PIECE", piece)
+    monkeypatch.setattr(embedding_dedup, "MOST_LISTS", most)
     rng = np.random.default_rng(3)
     x = rng.normal(size=(1500, 64))
     for i in range(0, 600, 2):  # pairs at cosines from 0.86 to 1
@@ -45,6 +46,16 @@ def test_links_and_groups_against_all_cosines(spark, monkeypatch, piece):
     assert all(got[i].component_id in (group[i], i) for i in range(len(x)))
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=32).tolist(), 1) for i in range(300)]
+    rows += [(1000, [1.0, 2.0], 1), (1001, [2.0, 4.0], 1), (1002, [-1.0, 2.0], 1), (1003, [1.0], 1), (1004, [3.0], 1), (1005, [1.0, 2.0, 0.0], 1)]
+    rows += [(2000 + i, (np.arange(1, 49) + 0.1 * rng.normal(size=48)).tolist(), 1) for i in range(40)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(1000, 1006)] == [(1, 1000), (1, 1000), (0, 1002), (1, 1003), (1, 1003), (0, 1005)]
+    assert all(got[2000 + i] == (39, 2000) for i in range(40)) and len(got) == len(rows)
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_vectors(spark.createDataFrame([(1, None, 1)], SCHEMA)).collect()[0].component_id == 1
