@@ -15,10 +15,12 @@ are still apart, as no other can change the result.  So a group of any size
 costs a few pairs for each member.
 
 Where more rows agree in the beginning of an order than this search looks at,
-such as thousands of edited copies of one text, the region is compared in full.
-Its rows first meet the text with the most links there.  Rows of groups that are
-then still apart are compared on their full sets, all with all, in blocks spread
-over the tasks.
+such as thousands of edited copies of one text or pages filled into one template,
+the region is settled exactly.  Its rows first meet the text with the most links
+there.  For rows of groups that are then still apart, each set is put in order
+from rare to common shingles.  Similar sets share a shingle near the beginning of
+that order, so only rows that do are compared, on their full sets and in blocks
+spread over the tasks.
 """
 
 from __future__ import annotations
@@ -32,7 +34,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.skew import lookup_join, same_key
-from ..session import ship_package
 from .components import connected_components, join_links
 from .storage import checkpointed, map_batches
 from .words import mix, shingle_hashes, word_hashes
@@ -45,6 +46,7 @@ MIN_PREFIX = 2
 REGION_PREFIX = 3
 BLOCK = 256
 _COLUMNS = 4096
+_SLOTS = 1 << 20
 
 _rng = np.random.default_rng(96)
 _TIMES = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -278,22 +280,75 @@ def _compare_blocks(percent: int):
     return task
 
 
-def _between_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between all groups of each region.  The rows of a region's largest group are
-    not compared with each other."""
-    parts = rows.groupBy("region", "group").agg(F.count("*").alias("rows"))
-    regions = parts.groupBy(F.col("region").alias("_region")).agg(F.max(F.struct("rows", "group")).alias("main"), F.sum("rows").alias("rows"))
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(_SLOTS, np.int64)
+    for batch in batches:
+        for data in batch.column(0).to_pylist():
+            np.add.at(total, unpacked(data) & np.uint64(_SLOTS - 1), 1)
+    slots = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+
+def _beginnings(shared, percent: int):
+    """The rarest shingles of each set (id, group, shingles) as rows (region, id, group, early).
+
+    Of two sets that are similar enough, the first shingle in common is among these for both
+    and ``early`` for the smaller one, or for both if they are equally large."""
+
+    def task(batches):
+        for batch in batches:
+            held = []
+            for data in batch.column(2).to_pylist():
+                s = unpacked(data)
+                n, slots = len(s), shared.value[s & np.uint64(_SLOTS - 1)]
+                rare = s[np.lexsort((s, slots))[: n + 1 + -percent * n // 100]].astype(np.int64)
+                held.append((rare, np.arange(len(rare)) < n + 1 + -2 * percent * n // (100 + percent)))
+            sizes = [len(h[0]) for h in held]
+            columns = [np.concatenate([h[0] for h in held]), *(np.repeat(batch.column(i).to_numpy(), sizes) for i in (0, 1)), np.concatenate([h[1] for h in held])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "id", "group", "early"])
+
+    return task
+
+
+def _sharing(sets: DataFrame, percent: int) -> DataFrame:
+    """(region, id, group, block, other): which blocks of rows ``sets`` (id, group, shingles) must meet.
+
+    A region is a rare shingle.  Neither two rows of its largest group nor two rows that are
+    both not ``early`` have to meet.  Of regions with the same rows one stays."""
+    spark = sets.sparkSession
+    counts = map_batches(sets.select("shingles"), _count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(_SLOTS, np.int64)
+    rarity[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+    begun = map_batches(sets.select("id", "group", "shingles"), _beginnings(spark.sparkContext.broadcast(rarity), percent), "region long, id long, group long, early boolean")
+    rows = checkpointed(begun)
+    marks = [F.bit_xor(F.xxhash64("id", "early", F.lit(i))).alias(f"mark{i}") for i in range(2)]
+    parts = rows.groupBy("region", "group").agg(F.count("*").alias("rows"), F.count_if("early").alias("early"), *marks)
+    regions = parts.groupBy("region").agg(F.max(F.struct("rows", "group", "early")).alias("main"), F.sum("rows").alias("rows"), F.sum("early").alias("early"),
+                                          F.bit_xor("mark0").alias("mark0"), F.bit_xor("mark1").alias("mark1"))
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    regions = regions.select("_region", F.col("main.group").alias("main"), blocks(F.col("rows") - F.col("main.rows")).alias("others"), blocks(F.col("main.rows")).alias("mains"))
-    placed = rows.join(regions, same_key((F.col("region"), F.col("_region"))))
+    others, early = F.col("rows") - F.col("main.rows"), F.col("early") - F.col("main.early")
+    regions = regions.where((others > 0) & (F.col("early") > 0)).groupBy("mark0", "mark1", "rows").agg(
+        F.min("region").alias("_region"), F.first("main.group").alias("main"),
+        *(F.first(blocks(n)).alias(k) for k, n in
+          [("a", early), ("b", others - early), ("c", F.col("main.early")), ("d", F.col("main.rows") - F.col("main.early"))]))
+    placed = rows.join(regions.drop("rows", "mark0", "mark1"), same_key((F.col("region"), F.col("_region"))))
+    # Blocks are numbered through: early and late rows of other groups, then those of the largest.
     is_main, spread = F.col("group") == F.col("main"), F.xxhash64("id")
-    block = F.when(is_main, F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others")).cast("int")
-    last = F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
-    met = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-    met = met.select("region", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "block", "id", "group")
+    within = lambda first, n: (first + F.pmod(spread, F.col(n))).cast("int")
+    a, b, c, d = (F.col(k) for k in "abcd")
+    block = F.when(~is_main & F.col("early"), within(F.lit(0), "a")).when(~is_main, within(a, "b")).when(F.col("early"), within(a + b, "c")).otherwise(within(a + b + c, "d"))
+    span = lambda first, n: F.when(n > 0, F.sequence(first, first + n - 1)).otherwise(F.array().cast("array<int>"))
+    zero = F.lit(0)
+    meets = (F.when(~is_main & F.col("early"), span(zero, a + b + c + d)).when(~is_main, F.concat(span(zero, a), span(a + b, c)))
+             .when(F.col("early"), span(zero, a + b)).otherwise(span(zero, a)))
+    return placed.select("region", "id", "group", block.alias("block"), F.explode(meets).alias("other"))
+
+
+def _between_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups of ``sets`` (id, group, shingles)."""
+    met = _sharing(sets, percent).select("region", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"), "block", "id", "group")
     full = sets.select(F.col("id").alias("_id"), "shingles")
     both = met.join(full, same_key((F.col("id"), F.col("_id")))).drop("_id")
-    ship_package(rows.sparkSession)
     return checkpointed(both.groupBy("region", "p", "q").applyInArrow(_compare_blocks(percent), "a long, b long"))
 
 
@@ -311,7 +366,9 @@ def _crowded(texts: DataFrame, classes: DataFrame, links: DataFrame, groups: Dat
         links = links.union(near)
         groups = connected_components(links)
         rows = _unsettled(_grouped(rows.drop("group"), groups))
-    more = _between_groups(rows, sets, percent)
+    open_ones = rows.select(F.col("id").alias("_open")).distinct()
+    left = _grouped(sets.join(open_ones, same_key((F.col("id"), F.col("_open"))), "left_semi"), groups)
+    more = _between_groups(checkpointed(left), percent)
     return groups if more.isEmpty() else connected_components(links.union(more))
 
 

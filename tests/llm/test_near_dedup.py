@@ -90,6 +90,24 @@ def test_original_of_thousands_of_edited_copies_joins_them_all(spark):
     assert {r["component_id"] for r in out} == {0}
 
 
+def test_pages_of_one_template_meet_only_where_they_can_be_similar(spark):
+    """Invented pages with nine tenths of their shingles in common, a few of them filled in alike."""
+    rng = random.Random(4)
+    template = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(600):
+        page = list(template)
+        for k in range(12):
+            page[25 * k + 5] = f"page{i - i % 2 if i < 20 and k < 9 else i}x{k}"
+        texts.append((i, " ".join(page)))
+    rng.shuffle(texts)
+    sets = near_dedup.map_batches(spark.createDataFrame(texts, "id long, text string"), near_dedup._full_sets(3), "id long, shingles binary")
+    met = near_dedup._sharing(sets.selectExpr("id", "id AS group", "shingles"), 85)
+    assert {r.id for r in met.select("id").distinct().collect()} == set(range(20))
+    links = near_dedup._between_groups(sets.selectExpr("id", "id AS group", "shingles"), 85)
+    assert {tuple(sorted(r)) for r in links.distinct().collect()} == {(i, i + 1) for i in range(0, 20, 2)}
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(7, "a b c d", "", 1, ""), (7, "a b c d", "", 1, ""), (9, "a b c d", "", 1, ""), (None, "a b c d", "", 1, ""),
             (None, None, "", 1, "")]
