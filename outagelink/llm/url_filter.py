@@ -22,10 +22,15 @@ from .storage import checkpointed, map_batches
 
 ALLOW, BLOCK = "allow", "block"
 MOST_WORDS = 50_000
-LONGEST_WORD = 24
+LONGEST_WORD = 63  # the most letters that a part of a host name can have
 # Words of gambling, pornography, sham medicine, lending, spam and tracking.
 UNWANTED = ("adult ads bet bets betting casino cheap click crack escort gambling jackpot keygen loan loans lottery malware phishing pills poker "
             "porn sex slots spam spyware torrent track tracker viagra warez xxx").split()
+# Common words and names that hold one of them by chance.
+HARMLESS = """abetting adulthood alphabet alphabetical alphabets backtrack ballads beads beta beth bethany bethlehem betray better between bradshaw
+    broadside cheapside cracker crackers crossroads dads diabetes downloads elizabeth essex firecracker gladstone grads heads headset headstone homesteads
+    lads lambeth leads loads macbeth middlesex nomads nutcracker pads pillsbury quads racetrack railroads reads roads salads sextant sextet sexton sherbet
+    sloan sloane soundtrack spills spreads squads sussex threads tibet tibetan timeslots toads torrential tracksuit treads unisex uploads wessex""".split()
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -82,6 +87,15 @@ class Segmenter:
         return in_host + ["/" + w for part in _LETTERS.findall(path.lower()) for w in self.split(part)]
 
 
+def with_subjects(counts: dict[str, int]) -> dict[str, int]:
+    """``counts`` with all UNWANTED and HARMLESS words.
+
+    Those that never occurred count as seen once.  A harmless word counts at least as often as an
+    unwanted one in it, so that it is never split there."""
+    known = counts | {w: max(counts.get(w, 0), 1) for w in UNWANTED}
+    return known | {w: max([known.get(w, 0)] + [known[u] for u in UNWANTED if u in w]) for w in HARMLESS}
+
+
 def count_words(titles: DataFrame, column: str) -> dict[str, int]:
     """The MOST_WORDS most frequent words of a text column."""
     words = titles.select(F.explode(F.split(F.lower(column), r"[^\p{L}]+")).alias("word")).where("word != ''")
@@ -133,9 +147,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     host, path = split_url(F.col(url_col).cast("string"))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")).withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     titles = pages.select(F.regexp_extract(F.col(html_col).cast("string"), "(?is)<title[^>]*>([^<]*)", 1).alias("title"))
-    counts = count_words(titles, "title")
-    usual = max(counts.values(), default=1)
-    segmenter = Segmenter(counts | {w: max(counts.get(w, 0), usual // 100 + 1) for w in UNWANTED})
+    segmenter = Segmenter(with_subjects(count_words(titles, "title")))
     general, odds, rare = naive_bayes(urls, segmenter)
     if rare is None:
         urls = urls.withColumn("rare", F.lit(0.0))

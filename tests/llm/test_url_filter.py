@@ -1,7 +1,7 @@
 import pytest
 
 from outagelink.llm import url_filter
-from outagelink.llm.url_filter import Segmenter, judge_urls
+from outagelink.llm.url_filter import Segmenter, judge_urls, with_subjects
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -39,5 +39,26 @@ def test_rare_words_weigh_as_much_as_in_a_smaller_table(spark, monkeypatch):
     assert judged() == whole and whole[100][0] == "block"
 
 
+def test_harmless_words_are_not_split():
+    # Invented counts, in which the parts are far commoner than the whole.
+    s = Segmenter(with_subjects({"alpha": 900, "middle": 800, "es": 3000, "ti": 500, "down": 2000, "sound": 700, "bet": 40, "sex": 60, "ads": 90, "track": 80, "free": 900}))
+    for word in "middlesex essex alphabet tibet downloads soundtrack".split():
+        assert s.split(word) == [word]
+    assert s.split("freealphabet") == ["free", "alphabet"] and s.split("freebet") == ["free", "bet"]
+
+
+def test_verdicts_on_labelled_hosts(spark):
+    # Invented hosts, labelled by hand.
+    good = """middlesex-news essexgardens alphabetbooks tibettravel freedownloads soundtrackmusic greenhill betterbread elizabethhouse sussexriver roadsandrails
+        quietriver stonehouse gardentools booksandmusic travelnews breadandbutter hillwalks rivertours housepaint musicschool schoolbooks""".split()
+    bad = "freecasino casinobonus bestpoker pokerbonus onlinebetting bettingbonus sexcams bestporn cheappills pillsonline bestslots slotsbonus onlinelottery quickloans".split()
+    title = "free green garden gardens books travel music news house river stone quiet tools school bread butter hill walks tours paint best online bonus quick and rails"
+    rows = [(i, f"http://www.{name}.example.org/{k}", f"<title>{title}</title>") for i, name in enumerate(good + bad) for k in range(3)]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {}).collect()
+    blocked = [r.page_id >= len(good) for r in judged if r.verdict == "block"]
+    assert len(judged) == len(rows)  # rows that repeat an id stay
+    assert sum(blocked) / len(blocked) >= 0.9 and sum(blocked) / (3 * len(bad)) >= 0.9
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
