@@ -15,7 +15,10 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
+from functools import reduce
 from html.parser import HTMLParser
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -41,25 +44,60 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td
 _HOLDS = frozenset("ul ol dl table body html div article section main aside nav header footer td form".split())
 
 
+# Where an element stands: bits for the names of all elements around it, their number and the last tag.
+Path = tuple[int, int, str]
+TOP: Path = (0, 0, "")
+_names: dict[str, int] = {}
+_paths: dict[int, np.ndarray] = {}
+_words: dict[str, int] = {}
+
+
+def _bit(name: str) -> int:
+    return 1 << zlib.crc32(name.encode()) % PATHS
+
+
+def within(path: Path, element: str) -> Path:
+    """The path of an element, written as its tag and class names, inside ``path``."""
+    if element not in _names:
+        if len(_names) > 50_000:
+            _names.clear()
+        _names[element] = reduce(or_, (_bit(w) for w in re.split(r"[^a-z0-9]+", element) if w), 0)
+    return path[0] | _names[element], path[1] + 1, element.split()[0]
+
+
+def _path_vector(path: Path) -> np.ndarray:
+    bits = path[0] | (_bit("last " + path[2]) if path[1] else 0)
+    if bits not in _paths:
+        if len(_paths) > 50_000:
+            _paths.clear()
+        _paths[bits] = np.array([bits >> k & 1 for k in range(PATHS)], np.float32)
+    return _paths[bits]
+
+
 class _Blocks(HTMLParser):
     """Collects (path, text, share of text in links) for each block of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[tuple[str, Path]] = []
+        self.times_open: Counter[str] = Counter()
         self.hidden = self.links = 0
         self.text: list[str] = []
         self.linked = 0
-        self.blocks: list[tuple[tuple[str, ...], str, float]] = []
+        self.blocks: list[tuple[Path, str, float]] = []
 
     def finish(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(x for tag, x in self.open if tag not in _INLINE), text, min(1.0, self.linked / len(text))))
+            self.blocks.append((self._path(), text, min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
+    def _path(self) -> Path:
+        return self.open[-1][1] if self.open else TOP
+
     def _pop(self, at: int) -> None:
         for tag, _ in self.open[at:]:
+            self.times_open[tag] -= 1
             self.hidden -= tag in _HIDDEN
             self.links -= tag == "a"
         del self.open[at:]
@@ -70,7 +108,7 @@ class _Blocks(HTMLParser):
         if tag not in _INLINE:
             self.finish()
             ends = _ENDS.get(tag, ()) + ("p",)
-            for at in range(len(self.open) - 1, -1, -1):
+            for at in range(len(self.open) - 1, -1, -1) if any(self.times_open[e] for e in ends) else ():
                 if self.open[at][0] in ends:
                     self._pop(at)
                     break
@@ -79,7 +117,8 @@ class _Blocks(HTMLParser):
         if tag in _VOID:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        self.open.append((tag, f"{tag} {names.lower()}" if names else tag))
+        self.open.append((tag, self._path() if tag in _INLINE else within(self._path(), f"{tag} {names.lower()}")))
+        self.times_open[tag] += 1
         self.hidden += tag in _HIDDEN
         self.links += tag == "a"
 
@@ -91,7 +130,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in _INLINE:
             self.finish()
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if self.times_open[tag] else ():
             if self.open[at][0] == tag:
                 return self._pop(at)
 
@@ -107,7 +146,7 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
+def blocks(html: str | None) -> list[tuple[Path, str, float]]:
     """The text blocks of a page in order, with white space made single and references decoded."""
     parser = _Blocks()
     parser.feed(html or "")
@@ -116,21 +155,6 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     return parser.blocks
 
 
-_paths: dict[tuple[str, ...], np.ndarray] = {}
-_words: dict[str, int] = {}
-
-
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    if path not in _paths:
-        if len(_paths) > 50_000:
-            _paths.clear()
-        out = np.zeros(PATHS, np.float32)
-        for name in {w for part in path for w in re.split(r"[^a-z0-9]+", part) if w} | {"last " + path[-1].split()[0]} if path else ():
-            out[zlib.crc32(name.encode()) % PATHS] = 1
-        _paths[path] = out
-    return _paths[path]
-
-
 def describe(page: list) -> np.ndarray:
     """One row of numbers for each block."""
     out = np.zeros((len(page), SIZE), np.float32)
@@ -144,7 +168,7 @@ def describe(page: list) -> np.ndarray:
         out[k, PATHS : PATHS + WORDS] = np.sqrt(np.bincount([_words[w] for w in words], minlength=WORDS) / len(words))
         marks = text.count(".") + text.count(",")
         out[k, PATHS + WORDS :] = (np.log1p(len(text)) / 5, linked, min(1, marks / len(words)), k / len(page), (len(page) - k) / len(page),
-                                   len(path) / 10, text[-1] in ".!?")
+                                   path[1] / 10, text[-1] in ".!?")
     return out
 
 
@@ -282,7 +306,7 @@ def _layout(rng: random.Random, texts: list[str]) -> tuple[list, np.ndarray]:
             around(1, box[len(outer) :])
     around(rng.randint(0, 4))
     page = [b for b in page if b[1]]
-    return [b[:3] for b in page], np.array([b[3] for b in page], np.float32)
+    return [(reduce(within, path, TOP), text, linked) for path, text, linked, _ in page], np.array([b[3] for b in page], np.float32)
 
 
 def train_labeller(pages: DataFrame, html_col: str = "html") -> Labeller:

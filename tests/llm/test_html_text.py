@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -58,3 +59,15 @@ def test_damaged_markup_never_raises():
 def test_elements_within_a_line_do_not_part_it():
     for tag in "svg script noscript style ruby picture data template".split():
         assert [b[1] for b in blocks(f"<p>One <{tag}></{tag}>two</p><p>three</p>")] == ["One two", "three"]
+
+
+def test_deep_pages_take_time_in_proportion():
+    def seconds(n):
+        begin = time.process_time()
+        assert len(blocks("<div>a</i>" * n)) == n
+        return time.process_time() - begin
+
+    seconds(1000)
+    assert seconds(40_000) < 16 * max(seconds(10_000), 0.02)  # with whole paths: over 100 seconds
+    deep = blocks("<div class=menu><b><p>a</p></b></div><p>b")
+    assert [p[1:] for p, _, _ in deep] == [(2, "p"), (1, "p")]
