@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from ..operators.skew import lookup_join, same_key
 from .components import connected_components, join_links
-from .storage import checkpointed, map_batches
+from .storage import checkpointed, map_batches, unused_name
 from .words import mix, shingle_hashes, word_hashes
 
 HASHES = 96
@@ -413,13 +413,12 @@ def near_duplicates(
     )
 
 
-
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that with the smallest id.
 
     Of repeated rows one stays.  Rows without an id stay, as no group can name them."""
     groups = near_duplicates(docs, shingle, percent, id_col, text_col)
-    kept = groups.where("kept").select(F.col(id_col).alias("_kept")).distinct()
-    text = f"_{text_col}_hash"
-    named = docs.join(kept, F.col(id_col) == F.col("_kept"), "left_semi").withColumn(text, F.xxhash64(text_col))
+    name, text = unused_name(docs, "kept_id"), unused_name(docs, "text_hash")
+    kept = groups.where("kept").select(F.col(id_col).alias(name)).distinct()
+    named = docs.join(kept, docs[id_col] == kept[name], "left_semi").withColumn(text, F.xxhash64(text_col))
     return named.dropDuplicates([id_col, text]).drop(text).union(docs.where(F.col(id_col).isNull()))

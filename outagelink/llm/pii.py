@@ -13,14 +13,20 @@ letters or digits takes time in proportion to its length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import unused_name
+
 OPEN, CLOSE, OTHER = "\x01", "\x02", "\x03"
 SPAN = "struct<kind:string,start:bigint,end:bigint,score:double,strict:boolean>"
 KINDS = ("email", "ip", "card", "phone", "iban")
 CONTEXT = 40
 LEAST_SCORE = 0.6
+CHUNK = 128
+PIECE = 256
 
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -77,15 +83,42 @@ VALID = {
 }
 
 
+def _collect(items: Column, start: Column, step: Callable, kind: str) -> Column:
+    """What ``step`` finds in ``items``, going from first to last, as an array.
+
+    ``step`` takes the state and an item and returns the next state, a value and whether to keep it.
+    Values gather in short arrays first, since an array is copied whenever it grows."""
+    none, nothing = F.array().cast(f"array<{kind}>"), F.array().cast(f"array<array<{kind}>>")
+
+    def one(seen: Column, item: Column) -> Column:
+        state, value, keep = step(seen["state"], item)
+        return F.struct(state.alias("state"), F.when(keep, F.array_append(seen["found"], value)).otherwise(seen["found"]).alias("found"))
+
+    def in_all(every: Column) -> Column:
+        def some(seen: Column, first: Column) -> Column:
+            return F.aggregate(
+                F.slice(every, first, CHUNK), F.struct(seen["state"].alias("state"), none.alias("found")), one,
+                lambda part: F.struct(part["state"].alias("state"), F.array_append(seen["found"], part["found"]).alias("found")),
+            )
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(CHUNK))
+        return F.flatten(F.aggregate(firsts, F.struct(start.alias("state"), nothing.alias("found")), some, lambda seen: seen["found"]))
+
+    return _once(items, in_all)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` needs it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, kind: str) -> Column:
     """The confirmed spans of one kind, in order, with starts and ends in code points."""
     name = kind.removeprefix("local ")
     strict = kind in PATTERNS and kind not in ("iban", "local phone")
-    none = F.array().cast(f"array<{SPAN}>")
     marked = F.regexp_replace(text, PATTERNS[kind], f"{OPEN}$0{CLOSE}")
-    zero = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before"), none.alias("spans"))
 
-    def step(seen: Column, part: Column) -> Column:
+    def step(seen: Column, part: Column) -> tuple[Column, Column, Column]:
         holds = part.contains(CLOSE)
         match = F.substring_index(part, CLOSE, 1)
         near = seen["before"].rlike(rf"(?i)\b(?:{NEARBY[name]})\b")
@@ -94,23 +127,23 @@ def _spans(text: Column, kind: str) -> Column:
             F.lit(name).alias("kind"), seen["at"].alias("start"), (seen["at"] + F.length(match)).alias("end"),
             score.alias("score"), F.lit(strict).alias("strict"),
         )
-        good = holds & VALID[kind](match) & (F.lit(strict) | (score >= LEAST_SCORE))
         end = F.translate(F.right(part, F.lit(CONTEXT + 1)), CLOSE, "")
-        return F.struct(
+        after = F.struct(
             (seen["at"] + F.length(part) - holds.cast("int")).alias("at"),
             F.right(F.concat(seen["before"], end), F.lit(CONTEXT)).alias("before"),
-            F.when(good, F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"),
         )
+        return after, span, holds & VALID[kind](match) & (F.lit(strict) | (score >= LEAST_SCORE))
 
-    found = F.aggregate(F.split(marked, OPEN), zero, step, lambda seen: seen["spans"])
+    found = _collect(F.split(marked, OPEN), F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("before")), step, SPAN)
     hint = text.contains(HINTS[kind]) if kind in HINTS else F.lit(True)
-    return F.when(hint & text.rlike(PATTERNS[kind]), found).otherwise(none)
+    return F.when(hint & text.rlike(PATTERNS[kind]), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", to: str = "spans") -> DataFrame:
     """``docs`` with an array of spans (kind, start, end, score, strict), by kind and then by start.
 
-    Starts and ends are in code points, ends exclusive.  Null and empty texts have no spans."""
+    Starts and ends are in code points, ends exclusive.  Null and empty texts have no spans;
+    repeated rows have the same ones."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     marks = text.contains(OPEN) | text.contains(CLOSE)
     clean = F.when(marks, F.translate(text, OPEN + CLOSE, OTHER + OTHER)).otherwise(text)
@@ -118,7 +151,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", to: str = "spans
     apart = lambda phones: F.filter(
         _spans(clean, "local phone"), lambda new: ~F.exists(phones, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"]))
     )
-    names = {k: f"_{to}_{k}" for k in KINDS}
+    names = {k: unused_name(docs, f"{to}_{k}") for k in KINDS}
     out = docs.withColumns({names[k]: base[k] for k in KINDS})
     both = F.array_sort(F.concat(F.col(names["phone"]), apart(F.col(names["phone"]))))
     ordered = [both if k == "phone" else F.col(names[k]) for k in KINDS]
@@ -128,22 +161,25 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", to: str = "spans
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, such as ``<email>``.
 
-    Of spans that overlap, the one that begins first counts.  All other columns stay."""
-    spans, text = "_personal_data", F.col(text_col)
-    in_order = F.array_sort(F.transform(F.col(spans), lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    zero = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-
-    def step(seen: Column, span: Column) -> Column:
-        new = span["start"] >= seen["at"]
-        kept = F.substring(text, (seen["at"] + 1).cast("int"), (span["start"] - seen["at"]).cast("int"))
-        return F.struct(
-            F.greatest(seen["at"], span["end"]).alias("at"),
-            F.when(new, F.concat(seen["out"], kept, F.lit("<"), span["kind"], F.lit(">"))).otherwise(seen["out"]).alias("out"),
-        )
-
-    rest = lambda seen: F.concat(seen["out"], F.substring(text, (seen["at"] + 1).cast("int"), F.length(text)))
-    clean = F.when(F.size(spans) > 0, F.aggregate(in_order, zero, step, rest)).otherwise(text)
-    return find_personal_data(docs, text_col, spans).withColumn(text_col, clean).drop(spans)
+    Of spans that overlap, the one that begins first counts.  All other columns stay, null and
+    empty texts too, and repeated rows are treated alike."""
+    spans, text = unused_name(docs, "personal_data"), F.col(text_col)
+    length = F.length(text).cast("long")
+    end = F.struct(length.alias("start"), length.alias("end"), F.lit("").alias("name"))
+    named = F.transform(F.col(spans), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("name")))
+
+    def replaced(pieces: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column, Column]:
+            first = F.floor(at / PIECE).cast("int")
+            around = F.array_join(F.slice(pieces, first + 1, F.greatest(F.floor(span["start"] / PIECE).cast("int") - first, F.lit(0)) + 1), "")
+            before = F.substring(around, (at % PIECE + 1).cast("int"), (span["start"] - at).cast("int"))
+            return F.greatest(at, span["end"]), F.concat(before, span["name"]), span["start"] >= at
+
+        return F.array_join(_collect(F.concat(F.array_sort(named), F.array(end)), F.lit(0).cast("long"), step, "string"), "")
+
+    # A place in a text is found by counting from its beginning, so the text is cut into short pieces first.
+    clean = _once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), replaced)
+    return find_personal_data(docs, text_col, spans).withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).drop(spans)
 
 
 def as_text(spans: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 
 from outagelink.llm import near_dedup
 from outagelink.llm.components import connected_components
-from outagelink.llm.near_dedup import near_duplicates
+from outagelink.llm.near_dedup import drop_near_duplicates, near_duplicates
 from outagelink.llm.words import shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, id string, n int, mark string"
@@ -117,6 +117,14 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_dropping_keeps_columns_of_any_name(spark):
+    rows = [(i, t, i, "h", None) for i, t in [(3, "a b c d e f"), (3, "a b c d e f"), (4, "A b c d  e f"), (5, None), (6, ""), (None, "a b c d e f")]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, kept_id long, text_hash string, _kept int")
+    out = drop_near_duplicates(df)
+    assert out.columns == df.columns
+    assert sorted((r.doc_id or 0, r.kept_id or 0, r.text_hash) for r in out.collect()) == [(0, 0, "h"), (3, 3, "h"), (5, 5, "h"), (6, 6, "h")]
+
+
 def test_components_of_paths_stars_and_rings(spark):
     rng = random.Random(1)
     names = rng.sample(range(10_000), 700)

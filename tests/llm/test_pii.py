@@ -65,3 +65,16 @@ def test_redaction_keeps_the_rest(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")
     assert [tuple(r) for r in redact(df).collect()] == [(1, "é <email>, <ip>!", "k"), (2, None, None), (3, "clean", "k"), (4, "<phone>", "k")]
     assert redact(df.limit(0)).count() == 0
+
+
+def test_many_spans_in_one_text(spark):
+    # An invented address, between letters of more than one byte.
+    texts = ["é a.b@c.de 日 97.51.17.173 😀 " * n for n in (1, 60, 64, 129, 20_000)]
+    df = spark.createDataFrame([(t, 1) for t in texts + texts[:1]], "text string, personal_data int")
+    assert [r.text for r in redact(df).collect()] == [t.replace("a.b@c.de", "<email>").replace("97.51.17.173", "<ip>") for t in texts + texts[:1]]
+
+
+def test_of_overlapping_spans_the_first_is_replaced(spark):
+    # Invented: the address begins before the number in it.
+    df = spark.createDataFrame([("to x1.2.3.4@a.de, end",)], "text string")
+    assert redact(df).first().text == "to <email>, end"
