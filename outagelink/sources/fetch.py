@@ -26,7 +26,7 @@ from ..functions.text import form_encode
 from ..operators.replies import attempts_per_key, usable_reply
 from ..schemas import RESPONSES
 from ..session import ship_package
-from .sinks import TableStore
+from .sinks import TableStore, checkpointed
 
 
 def lookup_requests(df: DataFrame, key_col: str, base_url: str) -> DataFrame:
@@ -158,12 +158,25 @@ def fetch_until_answered(
     **kw,
 ) -> DataFrame:
     """Repeat fetch rounds over the still-unanswered requests until none is left
-    or ``max_rounds`` rounds ran.  Returns the reply table."""
+    or ``max_rounds`` rounds ran.  Returns the reply table.
+
+    The requests and the stored replies are compared once.  Each further round
+    follows from the open requests and the replies of the round before alone."""
     accept = premise_answer if service == "premise" else status_answer
-    for _ in range(max_rounds):
-        stored = store.read(table) if store.exists(table) else store.spark.createDataFrame([], RESPONSES)
-        todo = unanswered(requests, stored, service)
+    stored = store.read(table) if store.exists(table) else store.spark.createDataFrame([], RESPONSES)
+    todo = checkpointed(unanswered(requests, stored, service).drop("tries"))
+    for number in range(max_rounds):
         if todo.isEmpty():
             break
-        fetch_into(store, table, todo.drop("tries"), fetch, accept, **kw)
+        replies = checkpointed(fetch_responses(todo, fetch, accept, **kw))
+        store.append(replies, table)
+        if number + 1 < max_rounds:
+            todo = checkpointed(_still_open(todo, replies, service))
     return store.read(table)
+
+
+def _still_open(asked: DataFrame, replies: DataFrame, service: str) -> DataFrame:
+    """The requests of ``asked`` that ``replies`` leave without a usable reply, numbered on from their last try."""
+    seen = replies.groupBy("lookup_key").agg(F.max("attempt").alias("_last"), F.max(usable_reply(service)).alias("_answered"))
+    left = asked.join(seen, "lookup_key", "left").where(~F.coalesce("_answered", F.lit(False)))
+    return left.select("lookup_key", "url", F.coalesce(F.col("_last") + 1, "first_attempt").cast("int").alias("first_attempt"))

@@ -52,3 +52,31 @@ def test_rounds_converge(spark, scratch_dir):
     answered = {r["lookup_key"] for r in out.collect() if premise_answer(r["body"])}
     assert answered == {f"{i} Elm" for i in range(40)}
     assert out.groupBy("lookup_key", "attempt").count().where("count > 1").count() == 0
+
+
+class Counted(Flaky):
+    """The made-up service, which also counts its calls."""
+
+    def __init__(self, calls):
+        self.calls = calls
+
+    def __call__(self, url, attempt):
+        self.calls.add(1)
+        return super().__call__(url, attempt)
+
+
+def test_rounds_build_the_requests_once_and_call_once_a_try(spark, scratch_dir):
+    built, calls = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            built.add(batch.num_rows)
+            yield batch
+
+    keys = spark.createDataFrame([(f"{i} Ash",) for i in range(40)], "k string")
+    requests = lookup_requests(keys, "k", "https://s.example/q=").mapInArrow(count, "lookup_key string, url string")
+    out = fetch_until_answered(TableStore(spark, scratch_dir), "replies", requests, Counted(calls), "premise", max_rounds=5,
+                               parallelism=4, max_tries=1, with_attempt=True)
+    assert built.value == 40
+    assert calls.value == out.count() > 40
+    assert out.agg({"attempt": "max"}).first()[0] == 3
