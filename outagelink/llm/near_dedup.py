@@ -47,6 +47,7 @@ REGION_PREFIX = 3
 BLOCK = 256
 _COLUMNS = 4096
 _SLOTS = 1 << 20
+_SETS_A_TASK = 50_000
 
 _rng = np.random.default_rng(96)
 _TIMES = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -281,11 +282,12 @@ def _compare_blocks(percent: int):
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often shingles fall into each slot.  Slots with just one count as empty: most are, and both are rare."""
     total = np.zeros(_SLOTS, np.int64)
     for batch in batches:
         for data in batch.column(0).to_pylist():
             np.add.at(total, unpacked(data) & np.uint64(_SLOTS - 1), 1)
-    slots = np.flatnonzero(total)
+    slots = np.flatnonzero(total > 1)
     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
 
 
@@ -316,9 +318,10 @@ def _sharing(sets: DataFrame, percent: int) -> DataFrame:
     A region is a rare shingle.  Neither two rows of its largest group nor two rows that are
     both not ``early`` have to meet.  Of regions with the same rows one stays."""
     spark = sets.sparkSession
-    counts = map_batches(sets.select("shingles"), _count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    rarity = np.zeros(_SLOTS, np.int64)
-    rarity[counts.column("slot").to_numpy()] = counts.column("n").to_numpy()
+    held = sets.select("shingles").coalesce(sets.count() // _SETS_A_TASK + 1)
+    counts = map_batches(held, _count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    rarity = np.zeros(_SLOTS, np.uint16)
+    rarity[counts.column("slot").to_numpy()] = np.minimum(counts.column("n").to_numpy(), np.iinfo(np.uint16).max)
     begun = map_batches(sets.select("id", "group", "shingles"), _beginnings(spark.sparkContext.broadcast(rarity), percent), "region long, id long, group long, early boolean")
     rows = checkpointed(begun)
     marks = [F.bit_xor(F.xxhash64("id", "early", F.lit(i))).alias(f"mark{i}") for i in range(2)]

@@ -145,3 +145,11 @@ def test_word_hashes_do_not_depend_on_the_batch():
             assert np.array_equal(words[starts[k] : starts[k + 1]], alone[first + k])
     assert np.array_equal(alone[0], alone[3]) and alone[4][1] == alone[2][0]
     assert len(shingle_hashes(alone[0], 3)) == 1 and len(shingle_hashes(alone[1], 3)) == 0
+
+
+def test_only_repeated_shingles_are_counted():
+    common, rng = np.arange(1, 6, dtype=np.uint64) << np.uint64(24), np.random.default_rng(4)
+    sets = [near_dedup.packed(np.concatenate([common, rng.integers(1 << 40, 1 << 63, 3, dtype=np.uint64)])) for _ in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(sets, pa.binary())], ["shingles"])
+    (out,) = near_dedup._count_slots(iter([batch]))
+    assert dict(zip(*(c.to_pylist() for c in out.columns))) == dict.fromkeys(range(1, 6), 50)
