@@ -17,15 +17,21 @@ from array import array
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
+import numpy as np
+
 # White space in Unicode, as the tokenizers' own patterns take it.
 _WS = "\t-\r \x85\xa0  -     　"
 _WITH_SPACE = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]")
+_WITH_SPACE_QUICK = re.compile(r" ?\S+|\s+(?!\S)|\s")  # the same in texts without _SEPARATORS
 _WORDS = re.compile(f"[^{_WS}]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space for str.split alone
 # A stop after a letter is a piece of its own where white space is dropped, so the word before it need not be learnt twice.
 _STOPS = re.compile(f"(?<=[a-zA-ZÀ-ÖØ-öø-ÿ])([.,])(?=[{_WS}]|$)")
-_MOST_WORDS = 500_000
+_LETTERS = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")
+_AFTER_SPACE = re.compile(f" [^{_WS}]+")
+_MOST_WORDS = 250_000
 _TEXTS_AT_ONCE = 200
+_WORDS_AT_ONCE = 100
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -60,9 +66,38 @@ class Encoder:
         special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
         self._special = re.compile("|".join(map(re.escape, special)), re.IGNORECASE) if special else None
         self._cut = _cutter(definition)
+        self._joint, self._plain, self._edges = None, None, np.zeros(0, bool)
+        if self._cut and not any(re.search(r"\s", t) for t in special):
+            self._find_edges(json.loads(definition)["model"].get("end_of_word_suffix"))
         self._seen: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def _find_edges(self, suffix: str | None) -> None:
+        """Which ids begin a word after a space, or end one of letters, so that words encoded as one text can be told apart."""
+        vocab = self._encode.get_vocab()
+        if self._cut is _WITH_SPACE:
+            self._joint, self._plain, edge = "", _AFTER_SPACE, lambda token: token.startswith("Ġ")
+        elif suffix:
+            self._joint, self._plain, edge = " ", _LETTERS, lambda token: token.endswith(suffix)
+        else:
+            return
+        self._edges = np.zeros(max(vocab.values()) + 1, bool)
+        self._edges[[i for token, i in vocab.items() if edge(token)]] = True
+
+    def _ids_of_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.  Most are encoded many at a time, as a call for each takes longer than its merges."""
+        plain = list(filter(self._plain.fullmatch, words)) if self._plain else []
+        some = [plain[i : i + _WORDS_AT_ONCE] for i in range(0, len(plain), _WORDS_AT_ONCE)]
+        alone = list(set(words).difference(plain)) if plain else words
+        for part, ids in zip(some, self._ids([self._joint.join(p) for p in some])):
+            at = np.flatnonzero(self._edges[np.frombuffer(ids, "<u4")]) * 4
+            if len(at) != len(part):
+                alone += part
+                continue
+            cuts = [*at.tolist(), len(ids)] if self._cut is _WITH_SPACE else [0, *(at + 4).tolist()]
+            yield from zip(part, map(ids.__getitem__, map(slice, cuts, cuts[1:])))
+        yield from zip(alone, self._ids(alone))
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._encode.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -73,8 +108,7 @@ class Encoder:
         new = set().union(*words).difference(self._seen)
         known = new.intersection(self._older)
         self._seen.update((w, self._older[w]) for w in known)
-        new = list(new - known)
-        self._seen.update(zip(new, self._ids(new)))
+        self._seen.update(self._ids_of_words(list(new - known)))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; a missing text is an empty one."""
@@ -85,7 +119,8 @@ class Encoder:
                 continue
             if self._cut is _WORDS:
                 some = [_STOPS.sub(r" \1", t) for t in some]
-            words = [t.split() if self._cut is _WORDS and not _SEPARATORS.search(t) else self._cut.findall(t) for t in some]
+            quick = str.split if self._cut is _WORDS else _WITH_SPACE_QUICK.findall
+            words = [(self._cut.findall if _SEPARATORS.search(t) else quick)(t) for t in some]
             self._learn(words)
             for w in words:
                 yield b"".join(map(self._seen.__getitem__, w))

@@ -33,6 +33,17 @@ def test_word_table_gives_the_library_ids(name):
     assert [x + np.array([2], "<u4").tobytes() for x in Encoder(read_tokenizer(name)).encode(texts)] == [plain_ids(name, t, 2) for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_many_at_a_time(name, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abdeéorstÜ", k=rng.randint(1, 12))) for _ in range(500)) for _ in range(20)]
+    encoder, calls = Encoder(read_tokenizer(name)), []
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda parts: calls.append(len(parts)) or encode(parts))
+    assert [x + np.array([2], "<u4").tobytes() for x in encoder.encode(texts)] == [plain_ids(name, t, 2) for t in texts]
+    assert sum(calls) < 500
+
+
 def test_packing_places_every_id_once(spark):
     rows = [(i, t, "x", 5) for i, t in enumerate(ODD + ["some more words here"] * 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, piece string, length int")
