@@ -69,7 +69,7 @@ def _cut(definition: str, end_id: int, size: int, with_ids: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, piece, start, length, crc, ids = [], [], [], [], [], []
-            for i, doc in enumerate(encoder(definition).encode(batch.column(1).to_pylist())):
+            for i, doc in enumerate(encoder(definition).encode(batch.column(1))):
                 doc += end
                 n = len(doc) // 4
                 ends = range((n - 1) % size + 1, n + 1, size)

@@ -42,7 +42,7 @@ def _encoded(definition: str, end_id: int, width: str):
     end = np.array([end_id], "<u4").tobytes()
 
     def ids(batch: pa.RecordBatch) -> Iterator[bytes]:
-        for doc in encoder(definition).encode(batch.column(1).to_pylist()):
+        for doc in encoder(definition).encode(batch.column(1)):
             yield np.frombuffer(doc + end, "<u4").astype(width).tobytes()
 
     return ids

@@ -1,12 +1,15 @@
 import os
 import random
+import re
 import zlib
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from outagelink.llm import tokens
 from outagelink.llm.packing import BestFit, pack_documents, sequences
 from outagelink.llm.token_files import read_token_files, write_token_files
 from outagelink.llm.tokens import Encoder, read_tokenizer
@@ -44,6 +47,29 @@ def test_new_words_are_encoded_many_at_a_time(name, monkeypatch):
     assert sum(calls) < 500
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_not_encoded_again_with_other_marks_after_them(name, monkeypatch):
+    encoder, calls = Encoder(read_tokenizer(name)), []
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda parts: calls.extend(parts) or encode(parts))
+    list(encoder.encode(["a zebra and été"]))
+    calls.clear()
+    texts = ["a zebra*** zebra?! and, été... zebra;"]
+    assert [x + np.array([2], "<u4").tobytes() for x in encoder.encode(texts)] == [plain_ids(name, t, 2) for t in texts]
+    assert calls and not any(re.search("zebra|and|été", c) for c in calls)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_white_space_and_text_ends_part_words_as_in_the_library(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 1000)
+    rng = random.Random(4)
+    # Invented texts of spaces, marks and letters whose UTF-8 bytes resemble each other.
+    bits = [" ", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "“", "à", "か", "ab", "C", ".", "***", "'s", "7", "<|endoftext|>"]
+    texts = pa.array([None, "", *("".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(5000))])[1:]
+    got = [x + np.array([2], "<u4").tobytes() for x in Encoder(read_tokenizer(name)).encode(texts)]
+    assert got == [plain_ids(name, t, 2) for t in texts.to_pylist()]
+
+
 def test_packing_places_every_id_once(spark):
     rows = [(i, t, "x", 5) for i, t in enumerate(ODD + ["some more words here"] * 200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, piece string, length int")
